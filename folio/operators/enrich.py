@@ -84,7 +84,7 @@ def insights_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
         *[F.when(F.col("enriched"), c).alias(n) for n, c in typed.items()],
         conf.alias("overall_confidence_score"),
         F.col("upload_date").alias("insight_created_at"),
-        F.col("enriched"),
+        F.col("enriched"), F.col("has_text"),
         F.col("original_language"), F.col("page_count"), F.col("metadata").alias("catalog_metadata"),
     )
     reason = fields.review_reason(F.col("enriched"), F.col("overall_confidence_score"), F.col("total_amount"))
