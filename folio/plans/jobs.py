@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import enrich, parse
+from folio.operators import billing, enrich, parse
 from folio.plans import metrics, reports
 from folio.sources.tables import Tables
 
@@ -195,3 +195,30 @@ def document_trace(spark, base_dir, ids: list[str] | None = None):
     id_frame = None if ids is None else spark.createDataFrame([(i,) for i in ids], "document_id string")
     return reports.document_trace(catalog_refresh(spark, base_dir), parse_documents(spark, base_dir),
                                   enrich_documents(spark, base_dir), insights(spark, base_dir), id_frame)
+
+
+# --- billing exports ----------------------------------------------------------
+
+def invoice_totals(spark, base_dir, tax_rate: str = "0.08"):
+    return billing.invoice_totals(Tables(spark, base_dir).invoice_lines, tax_rate)
+
+
+def royalty_totals(spark, base_dir):
+    return billing.royalty_totals(Tables(spark, base_dir).royalty_lines)
+
+
+def payables_due_schedule(spark, base_dir):
+    return billing.payables_due_schedule(Tables(spark, base_dir).invoice_lines)
+
+
+def royalty_by_territory(spark, base_dir):
+    return billing.royalty_by_territory(Tables(spark, base_dir).royalty_lines)
+
+
+def royalty_title_ranking(spark, base_dir, k: int = 5):
+    return billing.royalty_title_ranking(Tables(spark, base_dir).royalty_lines, k)
+
+
+def billing_line_validation(spark, base_dir):
+    return billing.billing_line_validation(Tables(spark, base_dir).invoice_lines).select(
+        "invoice_no", "line_no", "reason", "copies")

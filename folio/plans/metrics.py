@@ -66,6 +66,13 @@ def stage_stats(insights: DataFrame) -> DataFrame:
     return t.select(F.inline(rows))
 
 
+def _minute_number(ts) -> F.Column:
+    """Whole minutes since the epoch of a wall-clock timestamp (zone-independent)."""
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                               ts.cast("timestamp_ntz"))
+    return F.floor(seconds / F.lit(60)).cast("bigint")
+
+
 def health_status(completion, mean_sum, mean_count, share) -> F.Column:
     """Status from the unrounded mean (tested exactly as sum >= floor * count)."""
     expr = None
@@ -105,8 +112,7 @@ def processing_metrics(insights: DataFrame, as_of) -> DataFrame:
         F.col("last_translated").alias("last_translation_timestamp"),
         F.col("last_enriched").alias("last_enrichment_timestamp"),
         F.col("last_insight").alias("last_insight_timestamp"),
-        F.timestamp_diff("MINUTE", F.date_trunc("minute", F.col("last_insight")),
-                         F.date_trunc("minute", at)).alias("minutes_since_last_insight"),
+        (_minute_number(at) - _minute_number(F.col("last_insight"))).alias("minutes_since_last_insight"),
         health_status(completion, F.col("score_sum"), F.col("scored"), share).alias("pipeline_health_status"),
     )
 

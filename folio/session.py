@@ -32,18 +32,15 @@ def build_session(master: str | None = None, app: str = "folio",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-shared folder for checkpoints and intermediate tables.
 
-    Jobs that must cut lineage or write intermediate tables put them here,
-    never in a machine-local temporary folder.
+    This is ``spark.checkpoint.dir`` when the session names one, else a
+    folder under the SQL warehouse, which a cluster keeps on shared storage.
+    Jobs never write to a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (for example an object-store prefix)")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_folio_work"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
