@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, parse
+from folio.operators import billing, enrich, parse, text
 from folio.plans import metrics, reports
 from folio.sources.tables import Tables
 
@@ -222,3 +222,46 @@ def royalty_title_ranking(spark, base_dir, k: int = 5):
 def billing_line_validation(spark, base_dir):
     return billing.billing_line_validation(Tables(spark, base_dir).invoice_lines).select(
         "invoice_no", "line_no", "reason", "copies")
+
+
+# --- text jobs ------------------------------------------------------------------
+
+def _translator(t: Tables):
+    return text.glossary_translator(t.glossary)
+
+
+def translate_documents(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return text.translate_documents(parse.parse_documents(t.stage_files), _translator(t))
+
+
+def classify_documents(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return text.classify_documents(parse.parse_documents(t.stage_files), _translator(t),
+                                   text.cue_classifier(t.label_cues))
+
+
+def detect_language(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return text.detect_language(parse.parse_documents(t.stage_files), text.stop_word_detector(t.stop_words))
+
+
+def language_mismatch(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return text.language_mismatch(parse.parse_documents(t.stage_files), text.stop_word_detector(t.stop_words))
+
+
+def token_usage(spark, base_dir):
+    return text.token_usage(parse_documents(spark, base_dir))
+
+
+def extract_line_items(spark, base_dir):
+    return text.extract_line_items(parse_documents(spark, base_dir))
+
+
+def redact_documents(spark, base_dir):
+    return text.redact_documents(parse_documents(spark, base_dir))
+
+
+def translation_preview(spark, base_dir, n: int = 5):
+    return reports.translation_preview(translate_documents(spark, base_dir), n)

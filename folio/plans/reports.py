@@ -475,3 +475,10 @@ UNION ALL SELECT 'Parsed', document_id, NULL FROM ({PARSE_DOCUMENTS_SQL})
 UNION ALL SELECT 'Enriched', document_id, confidence_score FROM ({ENRICH_DOCUMENTS_SQL})
 UNION ALL SELECT 'Insights', document_id, overall_confidence_score FROM {_I}
 """
+
+
+def translation_preview(translated: DataFrame, n: int = 5) -> DataFrame:
+    rows = translated.select("document_id", "source_language", "target_language",
+                             F.substring("source_text", 1, 100).alias("original_preview"),
+                             F.substring("translated_text", 1, 100).alias("translated_preview"))
+    return top_k(rows, [F.col("document_id").asc()], n)
