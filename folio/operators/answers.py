@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import fields
+from folio.operators.parse import DOCUMENTS_SQL
 
 
 def distinct_answers(answers: DataFrame) -> DataFrame:
@@ -117,3 +118,45 @@ UNION ALL
 SELECT answer_id, CASE WHEN NOT {RESPONSE_OBJECT_SQL} THEN 'unparseable response' ELSE 'no labels' END, 1
 FROM d WHERE error IS NULL AND (NOT {RESPONSE_OBJECT_SQL} OR labels IS NULL)
 """
+
+
+def version_answer_summary(answers: DataFrame) -> DataFrame:
+    """Per version: attempts, successes and whether its latest successful answer is usable."""
+    d = distinct_answers(answers)
+    ok = F.col("error").isNull()
+    latest = F.max_by(F.when(ok, F.col("response")), F.when(ok, F.struct("answered_at", "answer_id")))
+    return (d.groupBy("document_id", "file_md5")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(ok).alias("successes"),
+                 latest.alias("latest_response"))
+            .withColumn("usable", (F.col("successes") > 0)
+                        & fields.has_response_object(F.col("latest_response"))))
+
+
+def documents_to_reprocess(docs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Documents with text whose current version has no usable answer, with the reason."""
+    s = version_answer_summary(answers)
+    j = (docs.where(F.col("has_text")).select("document_id", "file_md5")
+         .join(s, ["document_id", "file_md5"], "left")
+         .where(~F.coalesce(F.col("usable"), F.lit(False))))
+    reason = (F.when(F.col("attempts").isNull(), F.lit("never answered"))
+              .when(F.col("successes") == 0, F.lit("only failures"))
+              .otherwise(F.lit("unparseable answer")))
+    return j.select("document_id", "file_md5", reason.alias("reason"),
+                    F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"))
+
+
+DOCUMENTS_TO_REPROCESS_SQL = f"""
+WITH docs AS ({DOCUMENTS_SQL}),
+d AS ({DISTINCT_ANSWERS_SQL}),
+s AS (SELECT document_id, file_md5, count(*) AS attempts,
+             count(*) FILTER (WHERE error IS NULL) AS successes FROM d GROUP BY ALL),
+la AS ({LATEST_ANSWERS_SQL})
+SELECT docs.document_id, docs.file_md5,
+       CASE WHEN s.attempts IS NULL THEN 'never answered' WHEN s.successes = 0 THEN 'only failures'
+            ELSE 'unparseable answer' END AS reason,
+       coalesce(s.attempts, 0) AS attempts
+FROM docs LEFT JOIN s USING (document_id, file_md5) LEFT JOIN la USING (document_id, file_md5)
+WHERE docs.parse_error IS NULL
+  AND NOT coalesce(CASE WHEN json_valid(la.response)
+                        THEN json_type(la.response, '$.response') = 'OBJECT' END, false)
+"""

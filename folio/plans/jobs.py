@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, parse, text
+from folio.operators import billing, enrich, labels, parse, reconcile, text
 from folio.plans import metrics, reports
 from folio.sources.tables import Tables
 
@@ -265,3 +265,39 @@ def redact_documents(spark, base_dir):
 
 def translation_preview(spark, base_dir, n: int = 5):
     return reports.translation_preview(translate_documents(spark, base_dir), n)
+
+
+# --- reconciliation, labels and reprocessing -----------------------------------
+
+def invoice_reconciliation(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return reconcile.invoice_reconciliation(parse.parse_documents(t.stage_files), insights(spark, base_dir),
+                                            t.invoice_lines)
+
+
+def royalty_reconciliation(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return reconcile.royalty_reconciliation(parse.parse_documents(t.stage_files), insights(spark, base_dir),
+                                            t.royalty_lines)
+
+
+def line_item_reconciliation(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return reconcile.line_item_reconciliation(parse.parse_documents(t.stage_files), t.invoice_lines)
+
+
+def label_consensus(spark, base_dir):
+    return labels.label_consensus(Tables(spark, base_dir).type_labels)
+
+
+def classifier_agreement(spark, base_dir):
+    t = Tables(spark, base_dir)
+    docs = parse.documents(t.stage_files, with_text=False)
+    cues = classify_documents(spark, base_dir)
+    return labels.classifier_agreement(docs, labels.label_consensus(t.type_labels),
+                                       ans.latest_answers(t.model_answers), cues)
+
+
+def documents_to_reprocess(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return ans.documents_to_reprocess(parse.documents(t.stage_files, with_text=False), t.model_answers)
