@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, labels, parse, reconcile, text
+from folio.operators import billing, enrich, files, labels, parse, reconcile, text
 from folio.plans import metrics, reports
+from folio.session import fresh_dir
 from folio.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -301,3 +302,31 @@ def classifier_agreement(spark, base_dir):
 def documents_to_reprocess(spark, base_dir):
     t = Tables(spark, base_dir)
     return ans.documents_to_reprocess(parse.documents(t.stage_files, with_text=False), t.model_answers)
+
+
+# --- folder history and files ---------------------------------------------------
+
+def file_version_history(spark, base_dir):
+    return files.file_version_history(Tables(spark, base_dir).stage_files)
+
+
+def late_arrivals(spark, base_dir, days: int = 7):
+    return files.late_arrivals(Tables(spark, base_dir).stage_files, days)
+
+
+def duplicate_content(spark, base_dir):
+    return files.duplicate_content(Tables(spark, base_dir).stage_files)
+
+
+def content_lineage_groups(spark, base_dir):
+    return files.content_lineage_groups(Tables(spark, base_dir).stage_files)
+
+
+def file_validation(spark, base_dir):
+    return files.file_validation(Tables(spark, base_dir).stage_files)
+
+
+def file_ingest(spark, base_dir, pattern: str = r"\\.[pP][dD][fF]$", destination: str | None = None):
+    """Copy current PDF files into a document store folder (a fresh shared folder by default)."""
+    return files.file_ingest(Tables(spark, base_dir).stage_files, pattern,
+                             destination or fresh_dir(spark, "document-store"))
