@@ -166,3 +166,22 @@ SELECT relative_path, size, last_modified, md5
 FROM stage_files
 QUALIFY row_number() OVER (PARTITION BY relative_path ORDER BY listed_at DESC) = 1
 """
+
+# ``$AS_OF`` / ``$CUTOFF`` stand for the job's timestamp parameter.
+CATALOG_AS_OF_SQL = f"""
+SELECT file_path, document_id, document_type, file_size_bytes, original_language, upload_date, file_md5
+FROM ({CATALOG_ROWS_SQL.replace("FROM stage_files", "FROM (SELECT * FROM stage_files WHERE listed_at <= TIMESTAMP '$AS_OF')")})
+"""
+
+CATALOG_CHANGES_SQL = """
+WITH s AS (SELECT * FROM stage_files WHERE lower(relative_path) LIKE '%.pdf' AND listed_at <= TIMESTAMP '$CUTOFF'
+           QUALIFY row_number() OVER (PARTITION BY relative_path ORDER BY listed_at DESC) = 1),
+n AS (SELECT * FROM stage_files WHERE lower(relative_path) LIKE '%.pdf' AND listed_at > TIMESTAMP '$CUTOFF'
+      QUALIFY row_number() OVER (PARTITION BY relative_path ORDER BY listed_at DESC) = 1)
+SELECT n.relative_path AS file_path,
+       CASE WHEN s.relative_path IS NULL THEN 'new'
+            WHEN n.size IS NOT DISTINCT FROM s.size AND n.last_modified IS NOT DISTINCT FROM s.last_modified
+                 AND n.md5 IS NOT DISTINCT FROM s.md5 THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM n LEFT JOIN s USING (relative_path)
+"""

@@ -8,11 +8,12 @@ a lazy DataFrame; nothing here collects rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
 from folio.operators import billing, enrich, files, labels, parse, reconcile, text
-from folio.plans import metrics, reports
+from folio.plans import metrics, refresh, reports
 from folio.session import fresh_dir
 from folio.sources.tables import Tables
 
@@ -330,3 +331,26 @@ def file_ingest(spark, base_dir, pattern: str = r"\\.[pP][dD][fF]$", destination
     """Copy current PDF files into a document store folder (a fresh shared folder by default)."""
     return files.file_ingest(Tables(spark, base_dir).stage_files, pattern,
                              destination or fresh_dir(spark, "document-store"))
+
+
+# --- whole runs ---------------------------------------------------------------------
+
+def document_refresh(spark, base_dir, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF):
+    """Full batch run; writes the five tables (a fresh shared folder by default) and returns row counts."""
+    t = Tables(spark, base_dir)
+    counts, _ = refresh.document_refresh(spark, t.stage_files, t.model_answers, t.glossary,
+                                         out_dir or fresh_dir(spark, "document-refresh"), as_of)
+    return counts
+
+
+def incremental_refresh(spark, base_dir, cutoff: str = "2026-01-01 00:00:00", out_dir: str | None = None):
+    """State at ``cutoff`` from a full run, then recompute only new or changed paths."""
+    t = Tables(spark, base_dir)
+    root = out_dir or fresh_dir(spark, "incremental-refresh")
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    listing = t.stage_files
+    _, previous = refresh.document_refresh(spark, listing.where(F.col("listed_at") <= cut), t.model_answers,
+                                           t.glossary, f"{root}/previous", cutoff)
+    report, _ = refresh.incremental_refresh(spark, previous, listing.where(F.col("listed_at") > cut),
+                                            t.model_answers, t.glossary, f"{root}/refreshed")
+    return report

@@ -88,21 +88,30 @@ def health_status(completion, mean_sum, mean_count, share) -> F.Column:
 
 def processing_metrics(insights: DataFrame, as_of) -> DataFrame:
     """The one-row metrics view; ``insights`` is the insight table with its stage flags."""
-    t = stage_totals(insights)
-    n = F.col("catalog")
-    completion = F.when(n > 0, F.round(F.col("catalog") / n * 100, 2))
-    share = F.when(n > 0, F.round(F.col("flagged") / n * 100, 2))
+    t = stage_totals(insights).select(
+        F.col("catalog"), F.col("catalog").alias("parsed"), "translated", "enriched",
+        F.col("catalog").alias("insights"), "flagged", "scored", "score_sum", "total_value",
+        "last_parsed", "last_translated", "last_enriched", "last_insight")
+    return metrics_row(t, as_of)
+
+
+def metrics_row(t: DataFrame, as_of) -> DataFrame:
+    """Final metrics columns from one row of stage totals."""
+    n, done = F.col("catalog"), F.col("insights")
+    completion = F.when(n > 0, F.round(done / n * 100, 2))
+    share = F.when(done > 0, F.round(F.col("flagged") / done * 100, 2))
     mean = F.when(F.col("scored") > 0, F.col("score_sum").cast("double") / F.col("scored"))
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = as_of if isinstance(as_of, F.Column) else F.lit(as_of)
+    at = at.cast("timestamp_ntz")
     return t.select(
         n.alias("catalog_documents"),
-        F.greatest(n - n, F.lit(0)).cast("bigint").alias("pending_documents"),
-        n.alias("completed_documents"),
+        F.greatest(n - done, F.lit(0)).cast("bigint").alias("pending_documents"),
+        done.alias("completed_documents"),
         F.lit(0).cast("bigint").alias("failed_documents"),
-        n.alias("parsed_documents"),
+        F.col("parsed").alias("parsed_documents"),
         F.col("translated").alias("translated_documents"),
         F.col("enriched").alias("enriched_documents"),
-        n.alias("insight_documents"),
+        done.alias("insight_documents"),
         completion.cast("double").alias("completion_percentage"),
         F.round(mean, 4).alias("avg_overall_confidence"),
         F.col("flagged").alias("documents_needing_review"),
@@ -163,3 +172,22 @@ SELECT n AS catalog_documents, 0::BIGINT AS pending_documents, n AS completed_do
             ELSE 'Attention Required' END AS pipeline_health_status
 FROM m
 """
+
+
+def metrics_from_tables(catalog: DataFrame, parsed: DataFrame, translated: DataFrame, enriched: DataFrame,
+                        insights: DataFrame, as_of) -> DataFrame:
+    """The metrics row over stored stage tables: one scan and one-row aggregate per table."""
+    score = F.col("overall_confidence_score")
+    c = catalog.agg(F.count(F.lit(1)).alias("catalog"))
+    p = parsed.agg(F.count(F.lit(1)).alias("parsed"), F.max("processed_at").alias("last_parsed"))
+    t = translated.agg(F.count(F.lit(1)).alias("translated"), F.max("translated_at").alias("last_translated"))
+    e = enriched.agg(F.count(F.lit(1)).alias("enriched"), F.max("enriched_at").alias("last_enriched"))
+    i = insights.agg(
+        F.count(F.lit(1)).alias("insights"),
+        F.count_if(F.col("requires_manual_review")).alias("flagged"),
+        F.count(score).alias("scored"), F.sum(score).alias("score_sum"),
+        F.coalesce(F.sum(F.when(F.col("document_type").isin(BUSINESS_TYPES), F.col("total_amount"))),
+                   F.lit(0)).cast("decimal(38,2)").alias("total_value"),
+        F.max("insight_created_at").alias("last_insight"))
+    row = c.crossJoin(p).crossJoin(t).crossJoin(e).crossJoin(i)
+    return metrics_row(row, as_of)
