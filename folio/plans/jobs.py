@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, files, labels, parse, reconcile, text
+from folio.operators import billing, enrich, files, labels, parse, reconcile, text, training
 from folio.plans import metrics, refresh, reports
 from folio.session import fresh_dir
 from folio.sources.tables import Tables
@@ -354,3 +354,18 @@ def incremental_refresh(spark, base_dir, cutoff: str = "2026-01-01 00:00:00", ou
     report, _ = refresh.incremental_refresh(spark, previous, listing.where(F.col("listed_at") > cut),
                                             t.model_answers, t.glossary, f"{root}/refreshed")
     return report
+
+
+def train_type_classifier(spark, base_dir, model_dir: str | None = None):
+    """Train on reviewer labels (held-out ids excluded), save the model, predict every document with text.
+
+    The held-out accuracy is written beside the model as ``held_out_accuracy``.
+    """
+    t = Tables(spark, base_dir)
+    docs = parse.documents(t.stage_files, with_text=True)
+    pairs = training.training_pairs(docs, labels.label_consensus(t.type_labels))
+    root = model_dir or fresh_dir(spark, "type-classifier")
+    model = training.train(pairs, f"{root}/model")
+    predictions = training.predict(model, docs)
+    training.held_out_accuracy(predictions, pairs).write.mode("overwrite").parquet(f"{root}/held_out_accuracy")
+    return predictions
