@@ -46,9 +46,9 @@ def has_response_object(response) -> Column:
     return F.coalesce(F.to_json(inner).startswith("{"), F.lit(False))
 
 
-def raw_answers(response) -> Column:
-    """Struct of the six raw answers as strings (NULL when absent or JSON null)."""
-    inner = parsed_response(response)
+def raw_answers_from(inner) -> Column:
+    """Struct of the six raw answers from a parsed ``response`` VARIANT."""
+    inner = _col(inner)
     fields = []
     for name in ANSWER_FIELDS:
         value = F.try_variant_get(inner, f"$.{name}", "variant")
@@ -58,6 +58,27 @@ def raw_answers(response) -> Column:
     return F.struct(*fields)
 
 
+def raw_answers(response) -> Column:
+    """Struct of the six raw answers as strings (NULL when absent or JSON null)."""
+    return raw_answers_from(parsed_response(response))
+
+
+def with_typed_answers(df, response: str = "response", prefix: str = ""):
+    """Add raw answers, typed fields and confidence, parsing each response once.
+
+    The parse is its own projection so that the many readers of its result
+    refer to one computed value instead of repeating the parse.
+    """
+    parsed = df.withColumn("_inner", parsed_response(F.col(response)))
+    with_raw = parsed.withColumn(prefix + "raw", raw_answers_from(F.col("_inner"))).drop("_inner")
+    raw = F.col(prefix + "raw")
+    typed = typed_values(raw)
+    return with_raw.select(
+        "*",
+        *[c.alias(prefix + n) for n, c in typed.items()],
+        confidence_score(raw).alias(prefix + "confidence"))
+
+
 def present_count(raw) -> Column:
     r = _col(raw)
     total = F.lit(0)

@@ -33,36 +33,33 @@ INSIGHT_COLUMNS = [
 
 
 def _answer_side(answer_rows: DataFrame) -> DataFrame:
-    return answer_rows.select(
+    """Answer columns, typed once per answer before the join (prefix ``a_``)."""
+    a = answer_rows.select(
         F.col("document_id").alias("a_document_id"), F.col("file_md5").alias("a_file_md5"),
         F.col("labels").alias("a_labels"), F.col("response").alias("a_response"),
         F.lit(True).alias("answered"))
+    return fields.with_typed_answers(a, "a_response", "a_").drop("a_response")
 
 
 def _with_answers(docs: DataFrame, answer_rows: DataFrame, how: str) -> DataFrame:
     a = _answer_side(answer_rows)
     cond = ((F.col("document_id") == F.col("a_document_id"))
             & (F.col("file_md5") == F.col("a_file_md5")) & F.col("has_text"))
-    return docs.join(a, cond, how)
-
-
-def _enriched_columns(j: DataFrame) -> DataFrame:
-    raw = fields.raw_answers(F.col("a_response"))
-    return (j.withColumn("raw", raw)
-            .withColumn("enriched", F.coalesce(F.col("answered"), F.lit(False)))
+    j = docs.join(a, cond, how)
+    return (j.withColumn("enriched", F.coalesce(F.col("answered"), F.lit(False)))
             .withColumn("resolved_type", fields.resolved_type(F.col("a_labels"), F.col("document_type"))))
 
 
 def enriched_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
     """Enriched rows for documents with text and an answer, raw answers kept nested."""
-    j = _enriched_columns(_with_answers(docs, answer_rows, "inner"))
+    j = _with_answers(docs, answer_rows, "inner")
     return j.select(
         "document_id",
         F.col("resolved_type").alias("document_type"),
-        *fields.typed_fields(F.col("raw")),
-        fields.confidence_score(F.col("raw")).alias("confidence_score"),
+        *[F.col("a_" + n).alias(n) for n in fields.ANSWER_FIELDS],
+        F.col("a_confidence").alias("confidence_score"),
         F.col("upload_date").alias("enriched_at"),
-        F.struct(F.col("raw").alias("response")).alias("enrichment_details"),
+        F.struct(F.col("a_raw").alias("response")).alias("enrichment_details"),
         F.col("a_labels").alias("labels"),
     )
 
@@ -74,17 +71,16 @@ def enrich_documents(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
 
 def insights_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
     """One insight row per catalog row with typed fields and the review decision."""
-    j = _enriched_columns(_with_answers(docs, answer_rows, "left"))
-    typed = fields.typed_values(F.col("raw"))
-    conf = F.when(F.col("enriched"), fields.confidence_score(F.col("raw")))
+    j = _with_answers(docs, answer_rows, "left")
+    enriched = F.col("enriched")
     out = j.select(
         "document_id",
         paths.insight_id(F.col("document_id")).alias("insight_id"),
-        F.when(F.col("enriched"), F.col("resolved_type")).otherwise(F.col("document_type")).alias("document_type"),
-        *[F.when(F.col("enriched"), c).alias(n) for n, c in typed.items()],
-        conf.alias("overall_confidence_score"),
+        F.when(enriched, F.col("resolved_type")).otherwise(F.col("document_type")).alias("document_type"),
+        *[F.when(enriched, F.col("a_" + n)).alias(n) for n in fields.ANSWER_FIELDS],
+        F.when(enriched, F.col("a_confidence")).alias("overall_confidence_score"),
         F.col("upload_date").alias("insight_created_at"),
-        F.col("enriched"), F.col("has_text"),
+        enriched, F.col("has_text"),
         F.col("original_language"), F.col("page_count"), F.col("metadata").alias("catalog_metadata"),
     )
     reason = fields.review_reason(F.col("enriched"), F.col("overall_confidence_score"), F.col("total_amount"))
@@ -105,13 +101,11 @@ def document_insights(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
 def field_cast_failures(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
     """Per answer field: how often it was answered and how often it could be typed."""
     docs = parse.documents(listing, with_text=False)
-    j = _with_answers(docs, ans.latest_answers(answer_log), "inner").withColumn(
-        "raw", fields.raw_answers(F.col("a_response")))
-    typed = fields.typed_values(F.col("raw"))
+    j = _with_answers(docs, ans.latest_answers(answer_log), "inner")
     aggs = []
     for name in fields.ANSWER_FIELDS:
-        present = F.col("raw")[name].isNotNull()
-        ok = present if name == "currency" else typed[name].isNotNull()
+        present = F.col("a_raw")[name].isNotNull()
+        ok = present if name == "currency" else F.col("a_" + name).isNotNull()
         aggs += [F.count_if(present).alias(f"{name}__present"), F.count_if(ok).alias(f"{name}__typed")]
     wide = j.agg(*aggs)
     stacked = F.explode(F.array(*[
