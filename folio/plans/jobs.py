@@ -7,12 +7,15 @@ a lazy DataFrame; nothing here collects rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, files, labels, parse, reconcile, text, training
+from folio.operators import billing, enrich, extract, files, labels, parse, reconcile, text, training
+from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports
 from folio.session import fresh_dir
 from folio.sources.tables import Tables
@@ -369,3 +372,24 @@ def train_type_classifier(spark, base_dir, model_dir: str | None = None):
     predictions = training.predict(model, docs)
     training.held_out_accuracy(predictions, pairs).write.mode("overwrite").parquet(f"{root}/held_out_accuracy")
     return predictions
+
+
+def extract_fields(spark, base_dir):
+    return extract.extract_fields(parse_documents(spark, base_dir))
+
+
+def sql_functions(spark, base_dir):
+    """Register the document SQL functions and apply them to every listed PDF with plain SQL."""
+    t = Tables(spark, base_dir)
+    sqlfn.register_sql_functions(spark, t.glossary, t.label_cues, t.stop_words)
+    view = "folio_listing_" + uuid.uuid4().hex[:8]
+    t.stage_files.createOrReplaceTempView(view)
+    return spark.sql(f"""
+        WITH p AS (SELECT relative_path, listed_at, folio_parse(content) AS parsed FROM {view}
+                   WHERE lower(relative_path) LIKE '%.pdf')
+        SELECT relative_path, listed_at, parsed.parse_error AS parse_error,
+               folio_detect_language(parsed.text).detected_language AS detected_language,
+               folio_classify(folio_translate(parsed.text, 'es')) AS labels_from_spanish,
+               folio_classify(parsed.text) AS labels,
+               folio_extract(parsed.text) AS response
+        FROM p""")
