@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, extract, files, labels, parse, reconcile, text, training
+from folio.operators import billing, enrich, extract, files, labels, multilabel, parse, reconcile, text, training
 from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports
 from folio.session import fresh_dir
@@ -393,3 +393,12 @@ def sql_functions(spark, base_dir):
                folio_classify(parsed.text) AS labels,
                folio_extract(parsed.text) AS response
         FROM p""")
+
+
+def classify_multilabel(spark, base_dir):
+    """Labels from label descriptions, cue phrases and reviewer-labelled example documents."""
+    t = Tables(spark, base_dir)
+    docs = parse.documents(t.stage_files, with_text=True)
+    examples = training.training_pairs(docs, labels.label_consensus(t.type_labels))
+    return multilabel.classify_multilabel(parse.parsed_view(docs), examples, t.label_cues,
+                                          text.cue_classifier(t.label_cues))
