@@ -93,7 +93,7 @@ def with_translation(parsed: DataFrame, translator) -> DataFrame:
 
 def occurrences(text: Column, needle: str) -> Column:
     """Non-overlapping occurrences of a literal substring."""
-    return ((F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / F.lit(len(needle))).cast("bigint")
+    return F.regexp_count(text, F.lit(_quote(needle))).cast("bigint")
 
 
 def cue_classifier(label_cues: DataFrame) -> Callable[[Column], Column]:
@@ -143,8 +143,8 @@ def stop_word_detector(stop_words: DataFrame) -> Callable[[Column], Column]:
     def detect(text: Column) -> Column:
         tokens = letter_tokens(text)
         def count_in(lang):
-            vocab = F.array(*[F.lit(w) for w in sorted(words[lang])])
-            return F.size(F.filter(tokens, lambda tok: F.array_contains(vocab, tok))).cast("bigint")
+            vocab = sorted(words[lang])
+            return F.size(F.filter(tokens, lambda tok: tok.isin(vocab))).cast("bigint")
 
         hits = {lang: count_in(lang) for lang in langs}
         if not hits:
