@@ -154,7 +154,8 @@ def distinct_vendors_approx(spark, base_dir):
 
 def misfiled_documents(spark, base_dir):
     t = Tables(spark, base_dir)
-    return reports.misfiled_documents(cat.catalog_refresh(t.stage_files), insights(spark, base_dir))
+    ins = _insights_with_flags(t)
+    return reports.misfiled_documents(cat.catalog_refresh(t.stage_files), ins)
 
 
 def insight_stats(spark, base_dir):
@@ -197,9 +198,12 @@ def enrichment_preview(spark, base_dir, n: int = 10):
 
 def document_trace(spark, base_dir, ids: list[str] | None = None):
     """Trace documents through the stages; every catalogued document when ``ids`` is None."""
+    t = Tables(spark, base_dir)
     id_frame = None if ids is None else spark.createDataFrame([(i,) for i in ids], "document_id string")
-    return reports.document_trace(catalog_refresh(spark, base_dir), parse_documents(spark, base_dir),
-                                  enrich_documents(spark, base_dir), insights(spark, base_dir), id_frame)
+    docs = parse.documents(t.stage_files, with_text=False)
+    la = ans.latest_answers(t.model_answers)
+    return reports.document_trace(docs, docs, enrich.enriched_table(docs, la),
+                                  enrich.insights_table(docs, la), id_frame)
 
 
 # --- billing exports ----------------------------------------------------------
@@ -274,16 +278,23 @@ def translation_preview(spark, base_dir, n: int = 5):
 
 # --- reconciliation, labels and reprocessing -----------------------------------
 
+def _parsed_and_insights(t: Tables):
+    """Parsed rows and insight rows from one parse pass (shared by both branches)."""
+    docs = parse.documents(t.stage_files, with_text=True)
+    ins = enrich.insights_table(docs, ans.latest_answers(t.model_answers)).select(*enrich.INSIGHT_COLUMNS)
+    return parse.parsed_view(docs), ins
+
+
 def invoice_reconciliation(spark, base_dir):
     t = Tables(spark, base_dir)
-    return reconcile.invoice_reconciliation(parse.parse_documents(t.stage_files), insights(spark, base_dir),
-                                            t.invoice_lines)
+    parsed, ins = _parsed_and_insights(t)
+    return reconcile.invoice_reconciliation(parsed, ins, t.invoice_lines)
 
 
 def royalty_reconciliation(spark, base_dir):
     t = Tables(spark, base_dir)
-    return reconcile.royalty_reconciliation(parse.parse_documents(t.stage_files), insights(spark, base_dir),
-                                            t.royalty_lines)
+    parsed, ins = _parsed_and_insights(t)
+    return reconcile.royalty_reconciliation(parsed, ins, t.royalty_lines)
 
 
 def line_item_reconciliation(spark, base_dir):
