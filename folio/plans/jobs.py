@@ -314,9 +314,11 @@ def classifier_agreement(spark, base_dir):
                                        ans.latest_answers(t.model_answers), cues)
 
 
-def documents_to_reprocess(spark, base_dir):
+def documents_to_reprocess(spark, base_dir, out_dir: str | None = None):
+    """Versions with text and no usable answer; stored under ``out_dir`` when given."""
     t = Tables(spark, base_dir)
-    return ans.documents_to_reprocess(parse.documents(t.stage_files, with_text=False), t.model_answers)
+    rows = ans.documents_to_reprocess(parse.documents(t.stage_files, with_text=False), t.model_answers)
+    return rows if out_dir is None else ans.write_reprocess_list(rows, out_dir)
 
 
 # --- folder history and files ---------------------------------------------------
