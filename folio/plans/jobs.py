@@ -415,3 +415,12 @@ def classify_multilabel(spark, base_dir):
     examples = training.training_pairs(docs, labels.label_consensus(t.type_labels))
     return multilabel.classify_multilabel(parse.parsed_view(docs), examples, t.label_cues,
                                           text.cue_classifier(t.label_cues))
+
+
+def review_queue_export(spark, base_dir, k: int = 50, folder: str | None = None):
+    """Write the formatted review queue as CSV (a fresh shared folder by default); return its rows."""
+    import datetime as dt
+    queue = reports.review_queue(insights(spark, base_dir), k)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    target = reports.review_queue_export(queue, folder or fresh_dir(spark, "exports"), stamp)
+    return spark.read.option("header", True).option("escape", '"').csv(target)

@@ -482,3 +482,55 @@ def translation_preview(translated: DataFrame, n: int = 5) -> DataFrame:
                              F.substring("source_text", 1, 100).alias("original_preview"),
                              F.substring("translated_text", 1, 100).alias("translated_preview"))
     return top_k(rows, [F.col("document_id").asc()], n)
+
+
+# --- formatted output ------------------------------------------------------------
+
+NOT_AVAILABLE = "N/A"
+
+
+def title_label(c: Column) -> Column:
+    """``ROYALTY_STATEMENT`` -> ``Royalty Statement``."""
+    return F.initcap(F.replace(F.lower(c), F.lit("_"), F.lit(" ")))
+
+
+def money(c: Column) -> Column:
+    """``$1,234.50``; N/A for NULL."""
+    return F.coalesce(F.concat(F.lit("$"), F.format_number(c, 2)), F.lit(NOT_AVAILABLE))
+
+
+def percent(c: Column) -> Column:
+    """A 0-1 score as ``83.00%``; N/A for NULL."""
+    return F.coalesce(F.concat(F.format_number(c * 100, 2), F.lit("%")), F.lit(NOT_AVAILABLE))
+
+
+def yes_no(c: Column) -> Column:
+    return F.when(c, F.lit("Yes")).when(~c, F.lit("No"))
+
+
+def report_format(queue: DataFrame) -> DataFrame:
+    """Human-readable review rows: the export's six columns in display form."""
+    return queue.select(
+        *([F.col("position")] if "position" in queue.columns else []),
+        title_label(F.col("document_type")).alias("Type"),
+        F.col("vendor_territory").alias("Vendor/Territory"),
+        money(F.col("total_amount")).alias("Amount"),
+        title_label(F.col("priority_level")).alias("Priority"),
+        percent(F.col("overall_confidence_score")).alias("Confidence"),
+        F.date_format(F.col("insight_created_at"), "yyyy-MM-dd HH:mm:ss").alias("Created"),
+    )
+
+
+def review_queue_export(queue: DataFrame, folder: str, stamp: str) -> str:
+    """Write the formatted queue as UTF-8 CSV ``review_queue_<stamp>.csv`` under ``folder``.
+
+    The queue is a top-k result (at most k rows), so it is written as one file.
+    Quotes inside values are escaped by doubling, as spreadsheet tools expect.
+    """
+    target = f"{folder.rstrip('/')}/review_queue_{stamp}.csv"
+    formatted = report_format(queue)
+    if "position" in formatted.columns:
+        formatted = formatted.orderBy("position").drop("position")
+    (formatted.coalesce(1).write.mode("overwrite")
+     .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(target))
+    return target
