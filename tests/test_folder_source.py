@@ -24,3 +24,21 @@ def test_pipeline_runs_on_a_real_folder(spark, small_dir, tmp_path):
     ins = enrich.insights_table(parse.documents(listing, with_text=False),
                                 ans.latest_answers(t.model_answers)).collect()
     assert ins and all(r.document_type for r in ins)
+
+
+def test_document_stream_from_a_real_folder(spark, small_dir, tmp_path):
+    from folio.session import fresh_dir
+    from folio.sources.folder import folder_listing_stream
+    from folio.streaming import documents as doc_stream
+    dest = str(tmp_path / "store3")
+    jobs.file_ingest(spark, small_dir, pattern=r"^(contracts|royalty)/", destination=dest).collect()
+    t = Tables(spark, small_dir)
+    out, ckpt = fresh_dir(spark, "folder-stream-out"), fresh_dir(spark, "folder-stream-ckpt")
+    q = doc_stream.start_document_stream(folder_listing_stream(spark, dest), t.model_answers, t.glossary,
+                                         out, ckpt)
+    q.awaitTermination()
+    got = doc_stream.insights_view(spark, out).select("document_id", "manual_review_reason", "total_amount")
+    batch = enrich.insights_table(parse.documents(folder_listing(spark, dest), with_text=False),
+                                  ans.latest_answers(t.model_answers))
+    expected = batch.select("document_id", "manual_review_reason", "total_amount")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
