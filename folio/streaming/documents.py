@@ -213,3 +213,18 @@ def metrics_view(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{out_dir}/_metrics")
     last = rows.agg(F.max("batch_id").alias("batch_id"))
     return rows.join(last, "batch_id").select(*STREAM_METRIC_COLUMNS)
+
+
+def compact(spark: SparkSession, out_dir: str, new_dir: str) -> None:
+    """Rewrite the current view of every table as batch 0 of ``new_dir``.
+
+    Restart the stream with the same checkpoint and ``new_dir`` as its
+    output: later batches have higher ids, so they still win over batch 0,
+    and reads no longer scan the old per-batch folders.
+    """
+    tables = current_tables(spark, out_dir)
+    for name, df in tables.items():
+        df.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(
+            f"{new_dir}/{name}")
+    ids = tables["catalog"].select("document_id", F.lit(0).alias("batch_id"))
+    ids.write.mode("overwrite").partitionBy("batch_id").parquet(f"{new_dir}/_changes")
