@@ -343,7 +343,7 @@ def file_validation(spark, base_dir):
     return files.file_validation(Tables(spark, base_dir).stage_files)
 
 
-def file_ingest(spark, base_dir, pattern: str = r"\\.[pP][dD][fF]$", destination: str | None = None):
+def file_ingest(spark, base_dir, pattern: str = r"\.[pP][dD][fF]$", destination: str | None = None):
     """Copy current PDF files into a document store folder (a fresh shared folder by default)."""
     return files.file_ingest(Tables(spark, base_dir).stage_files, pattern,
                              destination or fresh_dir(spark, "document-store"))
