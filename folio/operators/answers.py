@@ -166,11 +166,11 @@ def quarantine_answers(answers: DataFrame, path: str) -> DataFrame:
     """Write problem records (reason, copies, full row) to ``path``; return one copy of each usable record."""
     problems = answer_validation(answers)
     d = distinct_answers(answers).drop("copies")
-    problems.join(d, "answer_id").write.mode("overwrite").parquet(path)
+    problems.join(d, "answer_id").write.mode("errorifexists").parquet(path)
     return usable_answers(answers)
 
 
 def write_reprocess_list(to_reprocess: DataFrame, path: str) -> DataFrame:
     """Store the versions to send to the model again; returns the stored list."""
-    to_reprocess.write.mode("overwrite").parquet(path)
+    to_reprocess.write.mode("errorifexists").parquet(path)
     return to_reprocess.sparkSession.read.parquet(path)

@@ -383,7 +383,7 @@ def train_type_classifier(spark, base_dir, model_dir: str | None = None):
     root = model_dir or fresh_dir(spark, "type-classifier")
     model = training.train(pairs, f"{root}/model")
     predictions = training.predict(model, docs)
-    training.held_out_accuracy(predictions, pairs).write.mode("overwrite").parquet(f"{root}/held_out_accuracy")
+    training.held_out_accuracy(predictions, pairs).write.mode("errorifexists").parquet(f"{root}/held_out_accuracy")
     return predictions
 
 

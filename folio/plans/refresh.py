@@ -42,7 +42,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     paths = {}
     for name in TABLES:
         paths[name] = f"{out_dir}/{name}"
-        tables[name].write.mode("overwrite").parquet(paths[name])
+        tables[name].write.mode("errorifexists").parquet(paths[name])
     return paths
 
 
@@ -68,7 +68,7 @@ def document_refresh(spark: SparkSession, listing: DataFrame, answer_log: DataFr
                      out_dir: str, as_of=None) -> tuple[DataFrame, dict[str, str]]:
     """Full run from the folder listing to the insight table; returns (row counts, table paths)."""
     docs_path = f"{out_dir}/_documents"
-    parse.documents(listing, with_text=True).write.mode("overwrite").parquet(docs_path)
+    parse.documents(listing, with_text=True).write.mode("errorifexists").parquet(docs_path)
     docs = spark.read.parquet(docs_path)
     tables = derive_tables(docs, ans.latest_answers(answer_log), text.glossary_translator(glossary))
     paths = write_tables(tables, out_dir)
@@ -102,7 +102,7 @@ def incremental_refresh(spark: SparkSession, previous: dict[str, str], delta_lis
     """
     prev = read_tables(spark, previous)
     changed = changed_paths(prev["catalog"], delta_listing)
-    changed.write.mode("overwrite").parquet(f"{out_dir}/_changed")
+    changed.write.mode("errorifexists").parquet(f"{out_dir}/_changed")
     changed = spark.read.parquet(f"{out_dir}/_changed")
     delta_rows = delta_listing.join(changed, "relative_path", "left_semi")
     docs = parse.documents(delta_rows, with_text=True)

@@ -531,6 +531,6 @@ def review_queue_export(queue: DataFrame, folder: str, stamp: str) -> str:
     formatted = report_format(queue)
     if "position" in formatted.columns:
         formatted = formatted.orderBy("position").drop("position")
-    (formatted.coalesce(1).write.mode("overwrite")
+    (formatted.coalesce(1).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(target))
     return target

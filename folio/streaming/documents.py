@@ -224,7 +224,7 @@ def compact(spark: SparkSession, out_dir: str, new_dir: str) -> None:
     """
     tables = current_tables(spark, out_dir)
     for name, df in tables.items():
-        df.withColumn("batch_id", F.lit(0)).write.mode("overwrite").partitionBy("batch_id").parquet(
+        df.withColumn("batch_id", F.lit(0)).write.mode("errorifexists").partitionBy("batch_id").parquet(
             f"{new_dir}/{name}")
     ids = tables["catalog"].select("document_id", F.lit(0).alias("batch_id"))
-    ids.write.mode("overwrite").partitionBy("batch_id").parquet(f"{new_dir}/_changes")
+    ids.write.mode("errorifexists").partitionBy("batch_id").parquet(f"{new_dir}/_changes")

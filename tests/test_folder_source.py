@@ -42,3 +42,8 @@ def test_document_stream_from_a_real_folder(spark, small_dir, tmp_path):
                                   ans.latest_answers(t.model_answers))
     expected = batch.select("document_id", "manual_review_reason", "total_amount")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_default_ingest_pattern_copies_pdf_files(spark, small_dir, tmp_path):
+    rows = jobs.file_ingest(spark, small_dir, destination=str(tmp_path / "all")).collect()
+    assert rows and all(r.relative_path.lower().endswith(".pdf") for r in rows)
