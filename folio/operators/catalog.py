@@ -65,7 +65,7 @@ def catalog_from_latest(latest: DataFrame, extra: list[str] | None = None) -> Da
 
 
 def build_catalog(listing: DataFrame) -> DataFrame:
-    """Full catalog table (contract columns plus stage_name, metadata, listed_at)."""
+    """Full catalog table (catalog columns plus stage_name, metadata, listed_at)."""
     return catalog_from_latest(latest_per_path(pdf_rows(listing), LISTING_VALUES))
 
 

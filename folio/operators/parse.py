@@ -62,7 +62,7 @@ def documents(listing: DataFrame, with_text: bool = True,
 
 
 def parsed_view(docs: DataFrame) -> DataFrame:
-    """The contract shape of the parsed table from ``documents(..., with_text=True)``."""
+    """The parsed table's columns from ``documents(..., with_text=True)``."""
     return docs.select(
         "document_id", "file_path", "document_type", "original_language", "text",
         "page_count", F.lit(EXTRACTION_MODE).alias("extraction_mode"),
@@ -74,7 +74,7 @@ def parse_documents(listing: DataFrame) -> DataFrame:
 
 
 def parsed_table(docs: DataFrame) -> DataFrame:
-    """The stored parsed table: contract columns plus the nested parse result."""
+    """The stored parsed table: its columns plus the nested parse result."""
     return parsed_view(docs).withColumn(
         "parsed_content",
         F.struct(F.col("text").alias("content"),
