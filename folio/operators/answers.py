@@ -23,9 +23,22 @@ def distinct_answers(answers: DataFrame) -> DataFrame:
             .agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")))
 
 
+def distinct_answers_by_version(answers: DataFrame) -> DataFrame:
+    """``distinct_answers`` laid out by version: one shuffle on (document_id, file_md5).
+
+    Copies of a record share its version, so deduplicating inside each
+    version's partition needs no second exchange, and the per-version
+    aggregate that follows reuses the same partitioning.
+    """
+    cols = [c for c in answers.columns if c not in ("answer_id", "document_id", "file_md5")]
+    return (answers.repartition("document_id", "file_md5")
+            .groupBy("document_id", "file_md5", "answer_id")
+            .agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")))
+
+
 def latest_answers(answers: DataFrame) -> DataFrame:
     """Per version with a successful call: its latest successful answer and call counts."""
-    d = distinct_answers(answers)
+    d = distinct_answers_by_version(answers)
     ok = F.col("error").isNull()
     best = F.max_by(
         F.when(ok, F.struct("answer_id", "answered_at", "labels", "response")),
@@ -122,7 +135,7 @@ FROM d WHERE error IS NULL AND (NOT {RESPONSE_OBJECT_SQL} OR labels IS NULL)
 
 def version_answer_summary(answers: DataFrame) -> DataFrame:
     """Per version: attempts, successes and whether its latest successful answer is usable."""
-    d = distinct_answers(answers)
+    d = distinct_answers_by_version(answers)
     ok = F.col("error").isNull()
     latest = F.max_by(F.when(ok, F.col("response")), F.when(ok, F.struct("answered_at", "answer_id")))
     return (d.groupBy("document_id", "file_md5")

@@ -118,3 +118,10 @@ def incremental_refresh(spark: SparkSession, previous: dict[str, str], delta_lis
                        "file_path", "left")
     report = flags.select("file_path", "document_id", F.coalesce("_c", F.lit(False)).alias("reprocessed"))
     return report, paths
+
+
+def publish_folder(spark: SparkSession, out_dir: str, as_of=None, prefix: str = "") -> dict[str, str]:
+    """Expose the five tables written under ``out_dir`` (and the metrics view) to SQL."""
+    paths = {name: f"{out_dir}/{name}" for name in TABLES}
+    publish(spark, paths, as_of or F.current_timestamp(), prefix)
+    return paths

@@ -76,3 +76,13 @@ def test_catalog_as_of_and_changes_reference(spark, small_dir):
     ch_sql = catalog.CATALOG_CHANGES_SQL.replace("$CUTOFF", CUTOFF)
     assert_same(jobs.catalog_changes(spark, small_dir, CUTOFF), small_dir, ch_sql)
     assert dt is not None
+
+
+def test_publish_folder_registers_views(spark, small_dir):
+    t = Tables(spark, small_dir)
+    out = fresh_dir(spark, "test-publish")
+    refresh.document_refresh(spark, t.stage_files, t.model_answers, t.glossary, out, "2026-07-01 00:00:00")
+    refresh.publish_folder(spark, out, "2026-07-01 00:00:00", prefix="later_")
+    n = spark.sql("SELECT count(*) AS n FROM later_insights").first().n
+    assert n == jobs.insights(spark, small_dir).count()
+    assert spark.sql("SELECT pipeline_health_status FROM later_processing_metrics").count() == 1
