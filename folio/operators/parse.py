@@ -74,11 +74,29 @@ def parse_documents(listing: DataFrame) -> DataFrame:
 
 
 def parsed_table(docs: DataFrame) -> DataFrame:
-    """The stored parsed table: its columns plus the nested parse result."""
-    return parsed_view(docs).withColumn(
-        "parsed_content",
+    """The stored parsed table: one row per catalog row, the text kept once.
+
+    The text lives only in the nested ``parsed_content`` value
+    ``{content, metadata {pageCount}}``; the catalog columns needed to derive
+    the other tables travel with it, so a full run stores the text once and
+    derives everything else from this table.
+    """
+    return docs.select(
+        *[c for c in docs.columns if c != "text"],
+        F.lit(EXTRACTION_MODE).alias("extraction_mode"),
+        F.col("upload_date").alias("processed_at"),
         F.struct(F.col("text").alias("content"),
-                 F.struct(F.col("page_count").alias("pageCount")).alias("metadata")))
+                 F.struct(F.col("page_count").alias("pageCount")).alias("metadata")).alias("parsed_content"))
+
+
+def documents_from_parsed_table(stored: DataFrame) -> DataFrame:
+    """Per-document rows (as from ``documents(..., with_text=True)``) read back from the stored table."""
+    return stored.withColumn("text", F.col("parsed_content.content"))
+
+
+def parsed_table_view(stored: DataFrame) -> DataFrame:
+    """The parsed table as users query it: its columns plus the nested parse result."""
+    return documents_from_parsed_table(stored).select(*PARSED_COLUMNS, "parsed_content")
 
 
 def parse_failures(listing: DataFrame) -> DataFrame:

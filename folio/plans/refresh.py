@@ -26,21 +26,26 @@ CATALOG_TABLE_COLUMNS = cat.CATALOG_COLUMNS + ["stage_name", "metadata", "listed
 INSIGHT_TABLE_COLUMNS = enrich.INSIGHT_COLUMNS + ["metadata"]
 
 
-def derive_tables(docs: DataFrame, answer_rows: DataFrame, translator) -> dict[str, DataFrame]:
-    """The five tables from per-document parse outcomes (``parse.documents`` with text)."""
+def derive_tables(docs: DataFrame, answer_rows: DataFrame, translator,
+                  include_parsed: bool = True) -> dict[str, DataFrame]:
+    """The tables from per-document parse outcomes (``parse.documents`` with text)."""
     parsed_rows = parse.parsed_view(docs)
-    return {
+    tables = {
         "catalog": docs.select(*CATALOG_TABLE_COLUMNS),
-        "parsed": parse.parsed_table(docs),
         "translated": text.translate_documents(parsed_rows, translator),
         "enriched": enrich.enriched_table(docs, answer_rows),
         "insights": enrich.insights_table(docs, answer_rows).select(*INSIGHT_TABLE_COLUMNS),
     }
+    if include_parsed:
+        tables["parsed"] = parse.parsed_table(docs)
+    return tables
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     paths = {}
     for name in TABLES:
+        if name not in tables:
+            continue
         paths[name] = f"{out_dir}/{name}"
         tables[name].write.mode("errorifexists").parquet(paths[name])
     return paths
@@ -60,18 +65,21 @@ def publish(spark: SparkSession, paths: dict[str, str], as_of, prefix: str = "")
     """Expose the tables and the metrics view (computed on read) as temporary views."""
     tables = read_tables(spark, paths)
     for name, df in tables.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
+        view = parse.parsed_table_view(df) if name == "parsed" else df
+        view.createOrReplaceTempView(f"{prefix}{name}")
     metrics_view(tables, as_of).createOrReplaceTempView(f"{prefix}processing_metrics")
 
 
 def document_refresh(spark: SparkSession, listing: DataFrame, answer_log: DataFrame, glossary: DataFrame,
                      out_dir: str, as_of=None) -> tuple[DataFrame, dict[str, str]]:
     """Full run from the folder listing to the insight table; returns (row counts, table paths)."""
-    docs_path = f"{out_dir}/_documents"
-    parse.documents(listing, with_text=True).write.mode("errorifexists").parquet(docs_path)
-    docs = spark.read.parquet(docs_path)
-    tables = derive_tables(docs, ans.latest_answers(answer_log), text.glossary_translator(glossary))
-    paths = write_tables(tables, out_dir)
+    parsed_path = f"{out_dir}/parsed"
+    parse.parsed_table(parse.documents(listing, with_text=True)).write.mode("errorifexists").parquet(parsed_path)
+    docs = parse.documents_from_parsed_table(spark.read.parquet(parsed_path))
+    tables = derive_tables(docs, ans.latest_answers(answer_log), text.glossary_translator(glossary),
+                           include_parsed=False)
+    paths = {"parsed": parsed_path, **write_tables(tables, out_dir)}
+    paths = {name: paths[name] for name in TABLES}
     publish(spark, paths, as_of or F.current_timestamp())
     return row_counts(spark, paths), paths
 

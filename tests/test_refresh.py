@@ -54,8 +54,8 @@ def test_incremental_tables_equal_full_recompute(spark, small_dir):
     _, full = refresh.document_refresh(spark, t.stage_files, t.model_answers, t.glossary,
                                        fresh_dir(spark, "test-full"), CUTOFF)
     for name in refresh.TABLES:
-        a = spark.read.parquet(paths[name]).drop("listed_at", "metadata", "parsed_content", "enrichment_details")
-        b = spark.read.parquet(full[name]).drop("listed_at", "metadata", "parsed_content", "enrichment_details")
+        a = spark.read.parquet(paths[name]).drop("listed_at", "metadata", "enrichment_details")
+        b = spark.read.parquet(full[name]).drop("listed_at", "metadata", "enrichment_details")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
@@ -86,3 +86,15 @@ def test_publish_folder_registers_views(spark, small_dir):
     n = spark.sql("SELECT count(*) AS n FROM later_insights").first().n
     assert n == jobs.insights(spark, small_dir).count()
     assert spark.sql("SELECT pipeline_health_status FROM later_processing_metrics").count() == 1
+
+
+def test_parsed_table_stores_text_once_and_views_it(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    out = fresh_dir(spark, "test-parsed-once")
+    _, paths = refresh.document_refresh(spark, t.stage_files, t.model_answers, t.glossary, out,
+                                        "2026-07-01 00:00:00")
+    stored = spark.read.parquet(paths["parsed"])
+    assert "text" not in stored.columns and "parsed_content" in stored.columns
+    view = spark.table("parsed").select("document_id", "text", "page_count", "parse_error")
+    direct = jobs.parse_documents(spark, odd_dir).select("document_id", "text", "page_count", "parse_error")
+    assert view.exceptAll(direct).count() == 0 and direct.exceptAll(view).count() == 0
