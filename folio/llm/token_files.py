@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from folio.llm.tokens import ID, word_encoder
@@ -77,7 +78,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("_before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
     return pd.Series([zlib.crc32(np.asarray(x).astype(ID).tobytes()) for x in ids], dtype="int64")
