@@ -14,8 +14,9 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, max_rows:
     """Features and 0/1 labels of at most ``max_rows`` labelled documents.
 
     The rows with the smallest hashes of their id are taken, so the sample is
-    the same in every run and not biased by id order. Rows without a label or
-    an id are skipped.
+    the same in every run and not biased by id order. Its size is bounded, so it
+    is broadcast and no text is shuffled. Rows without a label or an id are
+    skipped.
     """
     picked = (labels.select("doc_id", F.col(label).cast("int").alias("_label"))
               .where("doc_id IS NOT NULL AND _label IS NOT NULL")
@@ -25,6 +26,6 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, max_rows:
         for pdf in batches:
             yield pd.concat([pdf[["_label"]], statistics_frame(pdf["text"])[FEATURES]], axis=1)
 
-    rows = (docs.select("doc_id", "text").join(picked, "doc_id").select("text", "_label")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "_label")
             .mapInPandas(measure, "_label int, " + ", ".join(f"{f} double" for f in FEATURES)).toPandas())
     return rows[FEATURES].to_numpy(float), rows["_label"].to_numpy(int)
