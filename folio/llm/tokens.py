@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 ID = np.dtype("<u4")
+LOT_CHARS = 2_000_000
 
 
 class WordEncoder:
@@ -25,17 +26,26 @@ class WordEncoder:
     encoded again in each batch, so memory stays bounded.
     """
 
-    def __init__(self, spec: str, drops_space: bool, max_words: int = 1_200_000):
+    def __init__(self, spec: str, drops_space: bool, max_words: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.drops_space = drops_space
         self.max_words = max_words
         self.known: dict[str, bytes | None] = {}
-        self.first: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; an empty text has none."""
+        out: list[bytes] = []
+        first = size = 0
+        for k, text in enumerate(texts, 1):  # words take far more memory than text, so few texts are split at a time
+            size += len(text)
+            if size > LOT_CHARS or k == len(texts):
+                out += self._encode_lot(texts[first:k])
+                first, size = k, 0
+        return out
+
+    def _encode_lot(self, texts: list[str]) -> list[bytes]:
         split = [t.split() if self.drops_space else t.split(" ") for t in texts]
         seen: set[str] = set()
         for words in split:
