@@ -34,11 +34,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     round is written to the shared folder. Links with a NULL end are ignored;
     a link of a node to itself makes it a component of its own.
     """
-    ends = links.select(F.col("src").alias("node"), F.col("dst").alias("near")).where("node IS NOT NULL AND near IS NOT NULL")
+    ends = _stored(links.where("src IS NOT NULL AND dst IS NOT NULL")
+                   .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near")).distinct(),
+                   "component-links")
     alone = ends.where("node = near").select("node", F.col("node").alias("low"))
-    edges = _stored(ends.where("node <> near")
-                    .select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near")).distinct(),
-                    "component-links")
+    edges = ends.where("node <> near")
     state = None
     while True:
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
