@@ -161,8 +161,7 @@ def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
         src, dst = bucket_links(bucket, start.astype(np.int64), bits.view(np.uint64), max_bits)
         return pa.RecordBatch.from_arrays([pa.array(src.view(np.int64)), pa.array(dst.view(np.int64))], ["src", "dst"])
 
-    return (dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "src long, dst long")
-            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    return (dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "src long, dst long"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
