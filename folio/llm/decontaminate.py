@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.tokens import lots
+
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 MATCH_SQL = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
@@ -181,7 +183,7 @@ def _searcher(index: ItemIndex):
             at = batch.schema.get_field_index("test_items")
             earlier = batch.column(at).to_pylist()
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            now = [a + b for a, b in zip(earlier, find_items(texts, index))]
+            now = [a + b for a, b in zip(earlier, (f for lot in lots(texts) for f in find_items(lot, index)))]
             yield batch.set_column(at, batch.schema.field(at), pa.array(now, batch.schema.field(at).type))
     return search
 

@@ -11,6 +11,7 @@ because both supported kinds of tokenizer split at white space first:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,16 @@ ID = np.dtype("<u4")
 LOT_CHARS = 2_000_000
 
 
+def lots(texts: list[str]) -> Iterator[list[str]]:
+    """Cut a batch after every two million characters: split into words, texts take far more memory."""
+    first = size = 0
+    for k, text in enumerate(texts, 1):
+        size += len(text)
+        if size > LOT_CHARS or k == len(texts):
+            yield texts[first:k]
+            first, size = k, 0
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -36,14 +47,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; an empty text has none."""
-        out: list[bytes] = []
-        first = size = 0
-        for k, text in enumerate(texts, 1):  # words take far more memory than text, so few texts are split at a time
-            size += len(text)
-            if size > LOT_CHARS or k == len(texts):
-                out += self._encode_lot(texts[first:k])
-                first, size = k, 0
-        return out
+        return [ids for lot in lots(texts) for ids in self._encode_lot(lot)]
 
     def _encode_lot(self, texts: list[str]) -> list[bytes]:
         split = [t.split() if self.drops_space else t.split(" ") for t in texts]
