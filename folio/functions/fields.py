@@ -27,7 +27,7 @@ REVIEW_CONFIDENCE_FLOOR = "0.80"
 HIGH_VALUE_AMOUNT = 100000
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

@@ -76,7 +76,7 @@ def insights_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
     out = j.select(
         "document_id",
         paths.insight_id(F.col("document_id")).alias("insight_id"),
-        F.when(enriched, F.col("resolved_type")).otherwise(F.col("document_type")).alias("document_type"),
+        F.coalesce(F.when(enriched, F.col("resolved_type")), F.col("document_type")).alias("document_type"),
         *[F.when(enriched, F.col("a_" + n)).alias(n) for n in fields.ANSWER_FIELDS],
         F.when(enriched, F.col("a_confidence")).alias("overall_confidence_score"),
         F.col("upload_date").alias("insight_created_at"),

@@ -96,12 +96,15 @@ def occurrences(text: Column, needle: str) -> Column:
     return F.regexp_count(text, F.lit(_quote(needle))).cast("bigint")
 
 
-def cue_classifier(label_cues: DataFrame) -> Callable[[Column], Column]:
-    """Build ``f(text) -> array<string>``: the label with most cue hits, else empty."""
+def cue_classifier(label_cues: DataFrame, max_chars: int | None = CLASSIFIER_MAX_CHARS) -> Callable[[Column], Column]:
+    """Build ``f(text) -> array<string>``: the label with most cue hits, else empty.
+
+    Cues are sought in the first ``max_chars`` characters, or in the whole text if that is None.
+    """
     rows = sorted(_vocabulary(label_cues, "label_cues"), key=lambda r: r["position"])
 
     def classify(text: Column) -> Column:
-        head = F.lower(F.substring(text, 1, CLASSIFIER_MAX_CHARS))
+        head = F.lower(text if max_chars is None else F.substring(text, 1, max_chars))
         scored = []
         for r in rows:
             hits = F.lit(0).cast("bigint")
@@ -218,13 +221,14 @@ def first_number(text: Column, pattern: str) -> Column:
 # --- personal data masking -------------------------------------------------------
 
 # Patterns masked by the default redactor, in order: e-mail addresses,
-# IBAN-like account numbers, card-like digit groups, phone numbers, and the
+# IBAN-like account numbers, card-like digit groups, phone numbers (with a plus
+# sign or brackets, which document references lack), and the
 # long digit runs printed as account references.
 REDACTIONS = [
     ("[EMAIL]", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"),
     ("[IBAN]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("[CARD]", r"\b(?:[0-9]{4}[ -]){3}[0-9]{4}\b"),
-    ("[PHONE]", r"(?<![\w-])\+?[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"),
+    ("[PHONE]", r"(?<![\w-])(?:\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?|\([0-9]{2,4}\))[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"),
     ("[ACCOUNT]", r"(?i)(?<=acct: )[0-9]{6,}"),
 ]
 

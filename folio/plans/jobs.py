@@ -414,7 +414,7 @@ def classify_multilabel(spark, base_dir):
     docs = parse.documents(t.stage_files, with_text=True)
     examples = training.training_pairs(docs, labels.label_consensus(t.type_labels))
     return multilabel.classify_multilabel(parse.parsed_view(docs), examples, t.label_cues,
-                                          text.cue_classifier(t.label_cues))
+                                          text.cue_classifier(t.label_cues, max_chars=None))
 
 
 def review_queue_export(spark, base_dir, k: int = 50, folder: str | None = None):

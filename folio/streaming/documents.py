@@ -160,6 +160,11 @@ def version_documents(listing: DataFrame) -> DataFrame:
             .withColumn("has_text", F.col("parse_error").isNull()))
 
 
+def _same_version(a: DataFrame, b: DataFrame):
+    """Join condition on document and version; a file without a checksum is one version."""
+    return (a["document_id"] == b["document_id"]) & a["file_md5"].eqNullSafe(b["file_md5"])
+
+
 def review_alerts(listing: DataFrame, answer_rows: DataFrame) -> DataFrame:
     """Alerts for every version needing review (batch form of the alert stream)."""
     docs = version_documents(listing)
@@ -168,8 +173,8 @@ def review_alerts(listing: DataFrame, answer_rows: DataFrame) -> DataFrame:
         "manual_review_reason")
     first = docs.select("document_id", "file_md5", F.col("listed_at").alias("first_listed"))
     return (judged.where(F.col("manual_review_reason").isNotNull())
-            .join(first, ["document_id", "file_md5"])
-            .select(*ALERT_COLUMNS))
+            .join(first, _same_version(judged, first))
+            .select(*[judged[c] if c in judged.columns else first[c] for c in ALERT_COLUMNS]))
 
 
 def start_alert_stream(listing_stream: DataFrame, answer_log: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -183,8 +188,9 @@ def start_alert_stream(listing_stream: DataFrame, answer_log: DataFrame, out_dir
         seen = _batches(spark, f"{out_dir}/alerts", before=batch_id)
         if seen is not None:
             known = seen.groupBy("document_id", "file_md5").agg(F.min("first_listed").alias("_known"))
-            new = (new.join(known, ["document_id", "file_md5"], "left")
-                   .where(F.col("_known").isNull() | (F.col("first_listed") < F.col("_known"))).drop("_known"))
+            new = (new.join(known, _same_version(new, known), "left")
+                   .where(F.col("_known").isNull() | (F.col("first_listed") < F.col("_known")))
+                   .select(*[new[c] for c in ALERT_COLUMNS]))
         new.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
 
     return (listing_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)

@@ -57,3 +57,21 @@ def test_file_ingest_writes_identical_bytes(spark, small_dir, tmp_path):
         else:
             data = open(os.path.join(dest, r.relative_path), "rb").read()
             assert data == bytes(content) and r.md5 == hashlib.md5(data).hexdigest() and r.bytes == len(data)
+
+
+def test_long_chain_of_copies_is_one_group(spark):
+    # Made-up listings: each path shares one content with the next.
+    rows = [(f"p{k:03d}", f"m{c}") for k in range(200) for c in (k, k + 1)] + [("alone", "x"), ("gone", None)]
+    from folio.operators import files
+    groups = files.content_lineage_groups(spark.createDataFrame(rows, "relative_path string, md5 string")).collect()
+    assert {(r["group_id"], r["group_paths"]) for r in groups} == {("p000", 200), ("alone", 1)} and len(groups) == 201
+
+
+def test_ingest_copies_all_files_however_its_report_is_read(spark, small_dir, tmp_path):
+    from folio.plans import jobs
+    report = jobs.file_ingest(spark, small_dir, destination=str(tmp_path))
+    report.limit(1).collect()
+    copied = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*") if p.is_file()}
+    assert len(copied) == report.where("status = 'copied'").count()
+    report.collect()
+    assert copied == {p: p.stat().st_mtime_ns for p in copied}
