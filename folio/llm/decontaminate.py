@@ -28,6 +28,7 @@ from folio.llm.tokens import lots
 
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
+LOT_PASSAGES = 512  # searched at once; bounds the postings that are held
 MATCH_SQL = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
 
@@ -61,13 +62,13 @@ class ItemIndex:
     def search(self, ids: np.ndarray, passage: np.ndarray, n_passages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(passage, item, score) of all items above the threshold, for distinct (passage, term) pairs."""
         found = []
-        for first in range(0, n_passages, 4096):
-            a, b = np.searchsorted(passage, [first, first + 4096])
+        for first in range(0, n_passages, LOT_PASSAGES):
+            a, b = np.searchsorted(passage, [first, first + LOT_PASSAGES])
             rows, terms = passage[a:b] - first, ids[a:b]
             if not len(rows):
                 continue
             starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            best = np.zeros((4096, self.block_best.shape[1]), np.float32)
+            best = np.zeros((LOT_PASSAGES, self.block_best.shape[1]), np.float32)
             best[rows[starts]] = np.add.reduceat(self.block_best[terms], starts)
             promising = best >= self.threshold - 1e-4
             counts = np.diff(self.posting_start)[terms] * promising.any(1)[rows]
