@@ -28,6 +28,8 @@ HIGH_VALUE_AMOUNT = 100000
 
 # A plain decimal number: optional sign, digits, optional point and digits.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# An amount written as a JSON number with an exponent, which is not plain.
+EXPONENT_AMOUNT = r'"total_amount"\s*:\s*-?[0-9.]+[eE]'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -36,8 +38,13 @@ def _col(c) -> Column:
 
 
 def parsed_response(response) -> Column:
-    """The ``response`` member of the JSON text as a VARIANT; NULL if unusable."""
-    return F.try_variant_get(F.try_parse_json(_col(response)), "$.response", "variant")
+    """The ``response`` member of the JSON text as a VARIANT; NULL if unusable.
+
+    The text is parsed as the member of an object, because the parser would
+    ignore anything that follows a complete value.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"answer":'), _col(response), F.lit("}")))
+    return F.try_variant_get(whole, "$.answer.response", "variant")
 
 
 def has_response_object(response) -> Column:
@@ -73,6 +80,7 @@ def with_typed_answers(df, response: str = "response", prefix: str = ""):
     with_raw = parsed.withColumn(prefix + "raw", raw_answers_from(F.col("_inner"))).drop("_inner")
     raw = F.col(prefix + "raw")
     typed = typed_values(raw)
+    typed["total_amount"] = F.when(~F.col(response).rlike(EXPONENT_AMOUNT), typed["total_amount"])
     return with_raw.select(
         "*",
         *[c.alias(prefix + n) for n, c in typed.items()],
@@ -116,11 +124,6 @@ def typed_values(raw) -> dict[str, Column]:
     }
 
 
-def typed_fields(raw) -> list[Column]:
-    """The six typed columns in answer order, named after their field."""
-    return [c.alias(n) for n, c in typed_values(raw).items()]
-
-
 def resolved_type(labels, path_type) -> Column:
     """First classifier label when there is one, else the path-derived type."""
     lab = _col(labels)

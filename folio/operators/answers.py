@@ -178,8 +178,8 @@ WHERE docs.parse_error IS NULL
 def quarantine_answers(answers: DataFrame, path: str) -> DataFrame:
     """Write problem records (reason, copies, full row) to ``path``; return one copy of each usable record."""
     problems = answer_validation(answers)
-    d = distinct_answers(answers).drop("copies")
-    problems.join(d, "answer_id").write.mode("errorifexists").parquet(path)
+    d = distinct_answers(answers).drop("copies").withColumnRenamed("answer_id", "_id")
+    problems.join(d, problems["answer_id"].eqNullSafe(d["_id"])).drop("_id").write.mode("errorifexists").parquet(path)
     return usable_answers(answers)
 
 

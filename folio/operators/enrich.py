@@ -65,12 +65,12 @@ def enriched_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
 
 
 def enrich_documents(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
-    docs = parse.documents(listing, with_text=False)
+    docs = parse.documents(listing, with_text=False, with_pages=False)
     return enriched_table(docs, ans.latest_answers(answer_log)).select(*ENRICHED_COLUMNS)
 
 
-def insights_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
-    """One insight row per catalog row with typed fields and the review decision."""
+def insights_table(docs: DataFrame, answer_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One insight row per catalog row with typed fields, the review decision and the columns ``keep`` of ``docs``."""
     j = _with_answers(docs, answer_rows, "left")
     enriched = F.col("enriched")
     out = j.select(
@@ -81,7 +81,7 @@ def insights_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
         F.when(enriched, F.col("a_confidence")).alias("overall_confidence_score"),
         F.col("upload_date").alias("insight_created_at"),
         enriched, F.col("has_text"),
-        F.col("original_language"), F.col("page_count"), F.col("metadata").alias("catalog_metadata"),
+        F.col("original_language"), F.col("page_count"), F.col("metadata").alias("catalog_metadata"), *keep,
     )
     reason = fields.review_reason(F.col("enriched"), F.col("overall_confidence_score"), F.col("total_amount"))
     return (out.withColumn("manual_review_reason", reason)
@@ -94,13 +94,13 @@ def insights_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
 
 
 def document_insights(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
-    docs = parse.documents(listing, with_text=False)
+    docs = parse.documents(listing, with_text=False, with_pages=False)
     return insights_table(docs, ans.latest_answers(answer_log)).select(*INSIGHT_COLUMNS)
 
 
 def field_cast_failures(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
     """Per answer field: how often it was answered and how often it could be typed."""
-    docs = parse.documents(listing, with_text=False)
+    docs = parse.documents(listing, with_text=False, with_pages=False)
     j = _with_answers(docs, ans.latest_answers(answer_log), "inner")
     aggs = []
     for name in fields.ANSWER_FIELDS:

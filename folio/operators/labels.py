@@ -18,19 +18,14 @@ def label_consensus(labels: DataFrame) -> DataFrame:
                  (F.min("label") != F.max("label")).alias("conflicting")))
 
 
-def classifier_agreement(docs: DataFrame, consensus: DataFrame, answer_rows: DataFrame,
-                         cue_labels: DataFrame) -> DataFrame:
+def classifier_agreement(labelled: DataFrame, answer_rows: DataFrame) -> DataFrame:
     """Confusion counts of the model's labels and the cue classifier against reviewer consensus.
 
-    ``docs``: catalog rows with ``has_text``; ``answer_rows``: latest answers per
-    version; ``cue_labels``: (document_id, labels) from the cue classifier.
+    ``labelled``: ``document_id, file_md5, has_text, truth, cue_labels`` of
+    reviewed documents; ``answer_rows``: latest answers per version.
     """
-    truth = docs.join(consensus.select("document_id", "file_md5", F.col("label").alias("truth")),
-                      ["document_id", "file_md5"])
     a = answer_rows.select("document_id", "file_md5", F.col("labels").alias("model_labels"))
-    with_model = truth.join(a, ["document_id", "file_md5"], "left")
-    c = cue_labels.select("document_id", F.col("labels").alias("cue_labels"))
-    j = with_model.join(c, "document_id", "left")
+    j = labelled.join(a, ["document_id", "file_md5"], "left")
 
     def first(labels_col):
         return F.when(F.col("has_text"), F.get(labels_col, 0))

@@ -44,20 +44,27 @@ def page_count(text: Column) -> Column:
 
 
 def documents(listing: DataFrame, with_text: bool = True,
-              decode: Callable[[Column], Column] = utf8_decode) -> DataFrame:
+              decode: Callable[[Column], Column] = utf8_decode, with_pages: bool = True,
+              derived: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Catalog rows joined with their parse outcome, one row per PDF path.
 
     With ``with_text=False`` only ``has_text``, ``parse_error`` and
     ``page_count`` are carried, so jobs that need no text shuffle no text.
+    ``derived`` names values to compute from the text before that, such as a
+    number printed in it. ``with_pages=False`` leaves the pages uncounted (NULL).
     """
     decoded = cat.pdf_rows(listing).withColumn("_p", decode(F.col("content")))
-    carried = [F.col("_p.parse_error").alias("parse_error"),
-               page_count(F.col("_p.text")).alias("page_count")]
+    found = F.col("_p.text")
+    carried = {"parse_error": F.col("_p.parse_error")}
+    if with_pages:
+        carried["page_count"] = page_count(found)
     if with_text:
-        carried.append(F.col("_p.text").alias("text"))
-    latest = cat.latest_per_path(decoded, cat.LISTING_VALUES + carried)
-    extra = ["parse_error", "page_count"] + (["text"] if with_text else [])
-    out = cat.catalog_from_latest(latest, extra=extra)
+        carried["text"] = found
+    carried.update({name: compute(found) for name, compute in (derived or {}).items()})
+    latest = cat.latest_per_path(decoded, cat.LISTING_VALUES + [c.alias(name) for name, c in carried.items()])
+    out = cat.catalog_from_latest(latest, extra=list(carried))
+    if not with_pages:
+        out = out.withColumn("page_count", F.lit(None).cast("bigint"))
     return out.withColumn("has_text", F.col("parse_error").isNull())
 
 

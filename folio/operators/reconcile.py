@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators import billing, text
+from folio.operators import answers, billing, enrich, parse, text
 from folio.operators.billing import INVOICE_TOTALS_SQL, ROYALTY_TOTALS_SQL
 from folio.operators.enrich import DOCUMENT_INSIGHTS_SQL
 from folio.operators.parse import PARSE_DOCUMENTS_SQL
@@ -24,13 +24,13 @@ def _status(has_doc, known, extracted, computed):
             .otherwise(F.lit("mismatch")))
 
 
-def reconcile_totals(parsed: DataFrame, insights: DataFrame, totals: DataFrame, number_col: str,
-                     total_col: str, pattern: str) -> DataFrame:
-    """Documents naming a number vs. the export's computed total for that number."""
-    docs = (parsed.select("document_id", text.first_number(F.col("text"), pattern).alias(number_col))
-            .where(F.col(number_col).isNotNull())
-            .join(insights.select("document_id", F.col("total_amount").alias("extracted")), "document_id", "left")
-            .withColumn("_doc", F.lit(True)))
+def reconcile_totals(insights: DataFrame, totals: DataFrame, number_col: str, total_col: str) -> DataFrame:
+    """Documents naming a number vs. the export's computed total for that number.
+
+    ``insights`` are insight rows with the number printed in the document.
+    """
+    docs = insights.where(F.col(number_col).isNotNull()).select(
+        "document_id", number_col, F.col("total_amount").alias("extracted"), F.lit(True).alias("_doc"))
     t = totals.select(number_col, F.col(total_col).alias("computed"), F.lit(True).alias("_known"))
     j = docs.join(t, number_col, "full_outer")
     has_doc = F.coalesce(F.col("_doc"), F.lit(False))
@@ -43,21 +43,29 @@ def reconcile_totals(parsed: DataFrame, insights: DataFrame, totals: DataFrame,
         _status(has_doc, known, extracted, computed).alias("status"))
 
 
-def invoice_reconciliation(parsed, insights, invoice_lines) -> DataFrame:
-    return reconcile_totals(parsed, insights, billing.invoice_totals(invoice_lines), "invoice_no",
-                            "grand_total", text.INVOICE_NUMBER)
+def _named_insights(listing: DataFrame, answer_log: DataFrame, number_col: str, pattern: str) -> DataFrame:
+    """Insight rows with the number each text names; only the number leaves the parse, not the text."""
+    docs = parse.documents(listing, with_text=False, with_pages=False,
+                           derived={number_col: lambda c: text.first_number(c, pattern)})
+    return enrich.insights_table(docs, answers.latest_answers(answer_log), keep=(number_col,))
+
+
+def invoice_reconciliation(listing: DataFrame, answer_log: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+    insights = _named_insights(listing, answer_log, "invoice_no", text.INVOICE_NUMBER)
+    return reconcile_totals(insights, billing.invoice_totals(invoice_lines), "invoice_no", "grand_total")
 
 
-def royalty_reconciliation(parsed, insights, royalty_lines) -> DataFrame:
-    return reconcile_totals(parsed, insights, billing.royalty_totals(royalty_lines), "statement_no",
-                            "total", text.STATEMENT_NUMBER)
+def royalty_reconciliation(listing: DataFrame, answer_log: DataFrame, royalty_lines: DataFrame) -> DataFrame:
+    insights = _named_insights(listing, answer_log, "statement_no", text.STATEMENT_NUMBER)
+    return reconcile_totals(insights, billing.royalty_totals(royalty_lines), "statement_no", "total")
 
 
-def line_item_reconciliation(parsed: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+def line_item_reconciliation(listing: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Printed item lines vs. billing lines, matched on (invoice_no, line_no)."""
-    named = (parsed.select("document_id", text.first_number(F.col("text"), text.INVOICE_NUMBER).alias("invoice_no"))
-             .where(F.col("invoice_no").isNotNull()))
-    printed = (text.extract_line_items(parsed).join(named, "document_id")
+    docs = parse.documents(listing, with_text=False, with_pages=False, derived={
+        "invoice_no": lambda c: text.first_number(c, text.INVOICE_NUMBER), "item_lines": text.item_lines})
+    named = docs.where(F.col("invoice_no").isNotNull()).select("document_id", "invoice_no", "item_lines")
+    printed = (text.split_item_lines(named)
                .select("invoice_no", "line_no", "document_id", F.col("item").alias("p_item"),
                        F.col("quantity").alias("p_qty"), F.col("unit_price").alias("p_price"),
                        F.lit(True).alias("_printed")))

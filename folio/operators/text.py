@@ -196,16 +196,26 @@ LINE_ITEM = (r"(?<![^\n\f])([0-9]+)\. ([^\n\f]*) \[([^\]\n\f]*)\] \| (-?[0-9]+)
              + r") \| \$(" + _MONEY + r")(?![^\n\f])")
 
 
+def item_lines(text: Column) -> Column:
+    """The printed item lines ``N. item [code] | qty | $price | $amount`` of a text."""
+    return F.regexp_extract_all(text, F.lit(LINE_ITEM), 0)
+
+
 def extract_line_items(parsed: DataFrame) -> DataFrame:
-    """One row per printed item line ``N. item [code] | qty | $price | $amount``."""
-    rows = parsed.where(F.col("text").isNotNull())
-    lines = rows.select("document_id", F.explode(F.regexp_extract_all("text", F.lit(LINE_ITEM), 0)).alias("line"))
+    """One row per printed item line."""
+    return split_item_lines(parsed.select("document_id", item_lines(F.col("text")).alias("item_lines")))
+
+
+def split_item_lines(docs: DataFrame) -> DataFrame:
+    """One row per entry of ``item_lines`` with its typed parts and the other columns of ``docs``."""
+    kept = [c for c in docs.columns if c != "item_lines"]
+    lines = docs.select(*kept, F.explode("item_lines").alias("line"))
 
     def part(i):
         return F.regexp_extract("line", LINE_ITEM, i)
 
     return lines.select(
-        "document_id",
+        *kept,
         part(1).try_cast("int").alias("line_no"),
         part(2).alias("item"),
         part(4).try_cast("int").alias("quantity"),
@@ -243,7 +253,3 @@ def redactor(text: Column) -> Column:
 def redact_documents(parsed: DataFrame, mask: Callable[[Column], Column] = redactor) -> DataFrame:
     rows = parsed.where(F.col("text").isNotNull())
     return rows.select("document_id", mask(F.col("text")).alias("redacted_text"), "processed_at")
-
-
-def parsed_documents(listing: DataFrame) -> DataFrame:
-    return parse.parse_documents(listing)

@@ -1,8 +1,10 @@
 """Named jobs: each reads the input tables under a folder and returns a DataFrame.
 
 Every function takes ``(spark, base_dir)`` plus keyword parameters with
-defaults, reads only the tables it needs with declared schemas, and returns
-a lazy DataFrame; nothing here collects rows.
+defaults and reads only the tables it needs with declared schemas. Most return
+a lazy DataFrame. Jobs that keep their result (catalog, quarantine, reprocess
+list, ingest, refreshes) write it first, to a new folder ``out_dir`` or by
+default one in the shared work folder, and return what they stored.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
 from folio.operators import billing, enrich, extract, files, labels, multilabel, parse, reconcile, text, training
+from folio.functions import paths
 from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports
 from folio.session import fresh_dir
@@ -24,7 +27,7 @@ DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
 
 def _insights_with_flags(t: Tables) -> DataFrame:
-    docs = parse.documents(t.stage_files, with_text=False)
+    docs = parse.documents(t.stage_files, with_text=False, with_pages=False)
     return enrich.insights_table(docs, ans.latest_answers(t.model_answers))
 
 
@@ -32,10 +35,22 @@ def insights(spark: SparkSession, base_dir: str) -> DataFrame:
     return _insights_with_flags(Tables(spark, base_dir)).select(*enrich.INSIGHT_COLUMNS)
 
 
-def catalog_refresh(spark, base_dir):
+def _catalog(spark, base_dir):
     return cat.catalog_refresh(Tables(spark, base_dir).stage_files)
 
 
+def catalog_refresh(spark, base_dir, out_dir: str | None = None, previous: str | None = None):
+    """Write the catalog table, merged on file_path into the stored table ``previous`` if there is one."""
+    listing = Tables(spark, base_dir).stage_files
+    rows = cat.build_catalog(listing) if previous is None else cat.merge_catalog(spark.read.parquet(previous), listing)
+    return _stored(rows, out_dir or fresh_dir(spark, "catalog")).select(*cat.CATALOG_COLUMNS)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def file_listing(spark, base_dir, pattern: str | None = None):
     return cat.file_listing(Tables(spark, base_dir).stage_files, pattern)
 
@@ -64,8 +79,11 @@ def model_call_stats(spark, base_dir):
     return ans.model_call_stats(Tables(spark, base_dir).model_answers)
 
 
-def answer_validation(spark, base_dir):
-    return ans.answer_validation(Tables(spark, base_dir).model_answers)
+def answer_validation(spark, base_dir, out_dir: str | None = None):
+    """Write problem records of the answer log to a quarantine table; returns their reasons."""
+    path = out_dir or fresh_dir(spark, "quarantined-answers")
+    ans.quarantine_answers(Tables(spark, base_dir).model_answers, path)
+    return spark.read.parquet(path).select("answer_id", "reason", "copies")
 
 
 def enrich_documents(spark, base_dir):
@@ -173,23 +191,32 @@ def processing_metrics(spark, base_dir, as_of: str = DEFAULT_AS_OF):
 # --- catalog, parsed and enriched reports -----------------------------------
 
 def documents_by_language(spark, base_dir):
-    return reports.documents_by_language(catalog_refresh(spark, base_dir))
+    return reports.documents_by_language(_catalog(spark, base_dir))
 
 
 def recent_uploads(spark, base_dir, k: int = 10):
-    return reports.recent_uploads(catalog_refresh(spark, base_dir), k)
+    return reports.recent_uploads(_catalog(spark, base_dir), k)
 
 
 def corpus_summary(spark, base_dir):
-    return reports.corpus_summary(catalog_refresh(spark, base_dir))
+    return reports.corpus_summary(_catalog(spark, base_dir))
+
+
+def _parse_first(t: Tables, docs: DataFrame, k: int, *order) -> DataFrame:
+    """Parsed rows of the first ``k`` documents in ``order``; no other text is decoded or moved."""
+    chosen = docs.orderBy(*order).limit(k).select(F.col("file_path").alias("relative_path"))
+    return parse.parse_documents(t.stage_files.join(F.broadcast(chosen), "relative_path", "left_semi"))
 
 
 def parsed_text_check(spark, base_dir, n: int = 5):
-    return reports.parsed_text_check(parse_documents(spark, base_dir), n)
+    return reports.parsed_text_check(
+        _parse_first(Tables(spark, base_dir), _catalog(spark, base_dir), n, "document_id"), n)
 
 
 def recent_parses(spark, base_dir, k: int = 10):
-    return reports.recent_parses(parse_documents(spark, base_dir), k)
+    newest = F.col("upload_date").desc()
+    return reports.recent_parses(
+        _parse_first(Tables(spark, base_dir), _catalog(spark, base_dir), k, newest, "document_id"), k)
 
 
 def enrichment_preview(spark, base_dir, n: int = 10):
@@ -199,11 +226,12 @@ def enrichment_preview(spark, base_dir, n: int = 10):
 def document_trace(spark, base_dir, ids: list[str] | None = None):
     """Trace documents through the stages; every catalogued document when ``ids`` is None."""
     t = Tables(spark, base_dir)
-    id_frame = None if ids is None else spark.createDataFrame([(i,) for i in ids], "document_id string")
-    docs = parse.documents(t.stage_files, with_text=False)
-    la = ans.latest_answers(t.model_answers)
-    return reports.document_trace(docs, docs, enrich.enriched_table(docs, la),
-                                  enrich.insights_table(docs, la), id_frame)
+    listing, answers = t.stage_files, t.model_answers
+    if ids is not None:
+        listing = listing.where(paths.document_id(F.col("relative_path")).isin(ids))
+        answers = answers.where(F.col("document_id").isin(ids))
+    docs = parse.documents(listing, with_text=False, with_pages=False)
+    return reports.document_trace(enrich.insights_table(docs, ans.latest_answers(answers)))
 
 
 # --- billing exports ----------------------------------------------------------
@@ -228,9 +256,11 @@ def royalty_title_ranking(spark, base_dir, k: int = 5):
     return billing.royalty_title_ranking(Tables(spark, base_dir).royalty_lines, k)
 
 
-def billing_line_validation(spark, base_dir):
-    return billing.billing_line_validation(Tables(spark, base_dir).invoice_lines).select(
-        "invoice_no", "line_no", "reason", "copies")
+def billing_line_validation(spark, base_dir, out_dir: str | None = None):
+    """Write flagged billing lines to a quarantine table; returns their reasons."""
+    path = out_dir or fresh_dir(spark, "quarantined-lines")
+    billing.quarantine_billing_lines(Tables(spark, base_dir).invoice_lines, path)
+    return spark.read.parquet(path).select("invoice_no", "line_no", "reason", "copies")
 
 
 # --- text jobs ------------------------------------------------------------------
@@ -273,33 +303,28 @@ def redact_documents(spark, base_dir):
 
 
 def translation_preview(spark, base_dir, n: int = 5):
-    return reports.translation_preview(translate_documents(spark, base_dir), n)
+    t = Tables(spark, base_dir)
+    docs = parse.documents(t.stage_files, with_text=False, with_pages=False).where(
+        F.col("has_text") & (F.col("original_language") != text.TARGET_LANGUAGE))
+    return reports.translation_preview(
+        text.translate_documents(_parse_first(t, docs, n, "document_id"), _translator(t)), n)
 
 
 # --- reconciliation, labels and reprocessing -----------------------------------
 
-def _parsed_and_insights(t: Tables):
-    """Parsed rows and insight rows from one parse pass (shared by both branches)."""
-    docs = parse.documents(t.stage_files, with_text=True)
-    ins = enrich.insights_table(docs, ans.latest_answers(t.model_answers)).select(*enrich.INSIGHT_COLUMNS)
-    return parse.parsed_view(docs), ins
-
-
 def invoice_reconciliation(spark, base_dir):
     t = Tables(spark, base_dir)
-    parsed, ins = _parsed_and_insights(t)
-    return reconcile.invoice_reconciliation(parsed, ins, t.invoice_lines)
+    return reconcile.invoice_reconciliation(t.stage_files, t.model_answers, t.invoice_lines)
 
 
 def royalty_reconciliation(spark, base_dir):
     t = Tables(spark, base_dir)
-    parsed, ins = _parsed_and_insights(t)
-    return reconcile.royalty_reconciliation(parsed, ins, t.royalty_lines)
+    return reconcile.royalty_reconciliation(t.stage_files, t.model_answers, t.royalty_lines)
 
 
 def line_item_reconciliation(spark, base_dir):
     t = Tables(spark, base_dir)
-    return reconcile.line_item_reconciliation(parse.parse_documents(t.stage_files), t.invoice_lines)
+    return reconcile.line_item_reconciliation(t.stage_files, t.invoice_lines)
 
 
 def label_consensus(spark, base_dir):
@@ -308,17 +333,21 @@ def label_consensus(spark, base_dir):
 
 def classifier_agreement(spark, base_dir):
     t = Tables(spark, base_dir)
-    docs = parse.documents(t.stage_files, with_text=False)
-    cues = classify_documents(spark, base_dir)
-    return labels.classifier_agreement(docs, labels.label_consensus(t.type_labels),
-                                       ans.latest_answers(t.model_answers), cues)
+    truth = labels.label_consensus(t.type_labels).select("document_id", "file_md5", F.col("label").alias("truth"))
+    # Only reviewed documents are translated and classified.
+    reviewed = parse.documents(t.stage_files, with_pages=False).join(truth, ["document_id", "file_md5"])
+    classify = text.cue_classifier(t.label_cues)
+    labelled = text.with_translation(reviewed, _translator(t)).select(
+        "document_id", "file_md5", "has_text", "truth",
+        classify(F.coalesce("translated_text", "text")).alias("cue_labels"))
+    return labels.classifier_agreement(labelled, ans.latest_answers(t.model_answers))
 
 
 def documents_to_reprocess(spark, base_dir, out_dir: str | None = None):
-    """Versions with text and no usable answer; stored under ``out_dir`` when given."""
+    """Store the versions with text and no usable answer, as input of the next enrichment run."""
     t = Tables(spark, base_dir)
     rows = ans.documents_to_reprocess(parse.documents(t.stage_files, with_text=False), t.model_answers)
-    return rows if out_dir is None else ans.write_reprocess_list(rows, out_dir)
+    return ans.write_reprocess_list(rows, out_dir or fresh_dir(spark, "reprocess-list"))
 
 
 # --- folder history and files ---------------------------------------------------
@@ -339,8 +368,11 @@ def content_lineage_groups(spark, base_dir):
     return files.content_lineage_groups(Tables(spark, base_dir).stage_files)
 
 
-def file_validation(spark, base_dir):
-    return files.file_validation(Tables(spark, base_dir).stage_files)
+def file_validation(spark, base_dir, out_dir: str | None = None):
+    """Write listing records that cannot become a readable document to a quarantine table; returns their reasons."""
+    path = out_dir or fresh_dir(spark, "quarantined-files")
+    files.quarantine_listing(Tables(spark, base_dir).stage_files, path)
+    return spark.read.parquet(path).select("relative_path", "listed_at", "reason")
 
 
 def file_ingest(spark, base_dir, pattern: str = r"\.[pP][dD][fF]$", destination: str | None = None):

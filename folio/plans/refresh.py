@@ -113,9 +113,13 @@ def incremental_refresh(spark: SparkSession, previous: dict[str, str], delta_lis
     changed.write.mode("errorifexists").parquet(f"{out_dir}/_changed")
     changed = spark.read.parquet(f"{out_dir}/_changed")
     delta_rows = delta_listing.join(changed, "relative_path", "left_semi")
-    docs = parse.documents(delta_rows, with_text=True)
-    fresh = derive_tables(docs, ans.latest_answers(answer_log), text.glossary_translator(glossary))
     gone = changed.select(cat.paths.document_id(F.col("relative_path")).alias("document_id"))
+    # The changed files are parsed once; all five tables start from the stored result.
+    parse.parsed_table(parse.documents(delta_rows)).write.mode("errorifexists").parquet(f"{out_dir}/_changed_parsed")
+    parsed = spark.read.parquet(f"{out_dir}/_changed_parsed")
+    answers = ans.latest_answers(answer_log.join(gone, "document_id", "left_semi"))
+    fresh = {"parsed": parsed, **derive_tables(parse.documents_from_parsed_table(parsed), answers,
+                                               text.glossary_translator(glossary), include_parsed=False)}
     refreshed = {}
     for name in TABLES:
         kept = prev[name].join(gone, "document_id", "left_anti").select(*prev[name].columns)

@@ -8,6 +8,7 @@ Spark; only their (small) results leave it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,16 +43,19 @@ def review_reason_summary(insights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("documents"), _sum_or_zero(F.col("total_amount")).alias("amount")))
 
 
-def confidence_histogram(insights: DataFrame, step: str = "0.05") -> DataFrame:
-    """Documents per fixed-width confidence bin, computed exactly in decimal."""
-    s = F.col("overall_confidence_score")
+def confidence_bin(s: Column, step: str = "0.05") -> Column:
+    """Start of a score's fixed-width bin, computed exactly in decimal; 1.00 falls in the last bin."""
     width = F.lit(Decimal(step)).cast("decimal(3,2)")
     ratio = s / width
     raw_bin = F.floor(ratio)
     on_edge = (s == F.lit(Decimal("1.00"))) & (ratio == raw_bin) & (raw_bin > 0)
-    bin_no = F.when(on_edge, raw_bin - 1).otherwise(raw_bin)
-    return (insights.where(s.isNotNull())
-            .groupBy((bin_no * width).cast("decimal(3,2)").alias("bin_start"))
+    return (F.when(on_edge, raw_bin - 1).otherwise(raw_bin) * width).cast("decimal(3,2)")
+
+
+def confidence_histogram(insights: DataFrame, step: str = "0.05") -> DataFrame:
+    """Documents per confidence bin."""
+    score = F.col("overall_confidence_score")
+    return (insights.where(score.isNotNull()).groupBy(confidence_bin(score, step).alias("bin_start"))
             .agg(F.count(F.lit(1)).alias("documents")))
 
 
@@ -122,17 +126,16 @@ def recent_insights(insights: DataFrame, k: int = 1000, **filters) -> DataFrame:
 
 def dashboard_charts(insights: DataFrame, k: int = 1000, step: str = "0.05") -> DataFrame:
     """Value by type, count by priority and confidence bins over the newest k filtered rows."""
-    recent = recent_insights(insights, k)
-    by_type = value_by_type(recent).select(
-        F.lit("value_by_type").alias("chart"), F.col("document_type").alias("label"),
-        F.col("total_amount").cast("decimal(38,2)").alias("value"))
-    by_priority = documents_by_priority(recent).select(
-        F.lit("by_priority").alias("chart"), F.col("priority_level").alias("label"),
-        F.col("documents").cast("decimal(38,2)").alias("value"))
-    bins = confidence_histogram(recent, step).select(
-        F.lit("confidence_bins").alias("chart"), F.col("bin_start").cast("string").alias("label"),
-        F.col("documents").cast("decimal(38,2)").alias("value"))
-    return by_type.unionByName(by_priority).unionByName(bins)
+    def entry(chart: str, label: Column, value: Column) -> Column:
+        return F.struct(F.lit(chart).alias("chart"), label.alias("label"), value.cast("decimal(18,2)").alias("value"))
+
+    entries = F.array(
+        entry("value_by_type", F.col("document_type"), F.coalesce("total_amount", F.lit(0))),
+        entry("by_priority", F.col("priority_level"), F.lit(1)),
+        entry("confidence_bins", confidence_bin(F.col("overall_confidence_score"), step).cast("string"), F.lit(1)))
+    return (recent_insights(insights, k).select(F.inline(entries))
+            .where((F.col("chart") == "value_by_type") | F.col("label").isNotNull())
+            .groupBy("chart", "label").agg(F.sum("value").cast("decimal(38,2)").alias("value")))
 
 
 def review_queue(insights: DataFrame, k: int = 50) -> DataFrame:
@@ -272,24 +275,20 @@ def enrichment_preview(enriched: DataFrame, n: int = 10) -> DataFrame:
     return top_k(rows, [F.col("document_id").asc()], n)
 
 
-def document_trace(catalog_rows: DataFrame, parsed: DataFrame, enriched: DataFrame,
-                   insights: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """A document's row in each stage; ``ids`` (a DataFrame of document_id) limits the trace."""
-    no_conf = F.lit(None).cast("decimal(3,2)")
-    parts = [
-        catalog_rows.select(F.lit("Catalog").alias("stage"), "document_id", no_conf.alias("confidence")),
-        parsed.select(F.lit("Parsed").alias("stage"), "document_id", no_conf.alias("confidence")),
-        enriched.select(F.lit("Enriched").alias("stage"), "document_id",
-                        F.col("confidence_score").alias("confidence")),
-        insights.select(F.lit("Insights").alias("stage"), "document_id",
-                        F.col("overall_confidence_score").alias("confidence")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if ids is not None:
-        out = out.join(ids.select("document_id").distinct(), "document_id", "left_semi")
-    return out
+def document_trace(flagged: DataFrame) -> DataFrame:
+    """A document's row in each stage, from insight rows with their ``enriched`` flag.
+
+    Every catalogued document has a parsed and an insight row; only answered ones have an enriched row.
+    """
+    score = F.col("overall_confidence_score")
+
+    def stage(name: str, confidence: Column) -> Column:
+        return F.struct(F.lit(name).alias("stage"), confidence.cast("decimal(3,2)").alias("confidence"))
+
+    stages = F.array(stage("Catalog", F.lit(None)), stage("Parsed", F.lit(None)), stage("Enriched", score),
+                     stage("Insights", score))
+    return (flagged.select("document_id", "enriched", F.inline(stages))
+            .where((F.col("stage") != "Enriched") | F.col("enriched")).select("stage", "document_id", "confidence"))
 
 
 # Reference SQL (DuckDB), stated over the insight, catalog, parsed and
@@ -521,6 +520,17 @@ def report_format(queue: DataFrame) -> DataFrame:
     )
 
 
+def _as_one_file(spark, parts: str, target: str) -> None:
+    """Move the only part file of ``parts``, a folder that was just written, to ``target``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, to = hadoop.Path(parts), hadoop.Path(target)
+    fs = source.getFileSystem(spark._jsc.hadoopConfiguration())
+    part = next(f.getPath() for f in fs.listStatus(source) if f.getPath().getName().startswith("part-"))
+    if fs.exists(to) or not fs.rename(part, to):
+        raise FileExistsError(target)
+    fs.delete(source, True)
+
+
 def review_queue_export(queue: DataFrame, folder: str, stamp: str) -> str:
     """Write the formatted queue as UTF-8 CSV ``review_queue_<stamp>.csv`` under ``folder``.
 
@@ -531,6 +541,8 @@ def review_queue_export(queue: DataFrame, folder: str, stamp: str) -> str:
     formatted = report_format(queue)
     if "position" in formatted.columns:
         formatted = formatted.orderBy("position").drop("position")
+    parts = f"{folder.rstrip('/')}/_review_queue_{uuid.uuid4().hex}"
     (formatted.coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(target))
+     .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(parts))
+    _as_one_file(queue.sparkSession, parts, target)
     return target

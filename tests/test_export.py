@@ -21,8 +21,9 @@ def test_report_format_values(spark):
 
 def test_review_queue_export_file(spark, small_dir, tmp_path):
     rows = jobs.review_queue_export(spark, small_dir, folder=str(tmp_path)).collect()
-    files = glob.glob(os.path.join(str(tmp_path), "review_queue_*.csv", "part-*.csv"))
-    assert len(files) == 1
+    files = glob.glob(os.path.join(str(tmp_path), "review_queue_*.csv"))
+    assert len(files) == 1 and os.path.isfile(files[0])
+    assert not glob.glob(os.path.join(str(tmp_path), "_review_queue_*"))
     with open(files[0], encoding="utf-8", newline="") as f:
         table = list(csv.reader(f))
     assert table[0] == ["Type", "Vendor/Territory", "Amount", "Priority", "Confidence", "Created"]

@@ -58,9 +58,16 @@ def test_line_item_reconciliation_statuses(spark, request, d):
     assert Counter(got) == Counter(expected)
 
 
-def test_classifier_agreement_totals(spark, small_dir):
-    rows = jobs.classifier_agreement(spark, small_dir).collect()
-    by_source = Counter()
-    for r in rows:
-        by_source[r.source] += r.documents
-    assert by_source["model"] == by_source["cues"] > 0
+def test_classifier_agreement_counts(spark, small_dir):
+    truth = {(r.document_id, r.file_md5): r.label for r in jobs.label_consensus(spark, small_dir).collect()}
+    model = {(r.document_id, r.file_md5): r.labels for r in jobs.latest_answers(spark, small_dir).collect()}
+    cues = {r.document_id: r.labels for r in jobs.classify_documents(spark, small_dir).collect()}
+    expected = Counter()
+    for r in jobs.catalog_refresh(spark, small_dir).collect():
+        version = (r.document_id, r.file_md5)
+        if version in truth:
+            readable = r.document_id in cues
+            for source, found in (("model", model.get(version)), ("cues", cues.get(r.document_id))):
+                expected[source, truth[version], found[0] if readable and found else "NONE"] += 1
+    got = {(r.source, r.truth, r.predicted): r.documents for r in jobs.classifier_agreement(spark, small_dir).collect()}
+    assert got == expected and len({s for s, _, _ in got}) == 2
