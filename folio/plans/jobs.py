@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import billing, enrich, extract, files, labels, multilabel, parse, reconcile, text, training
+from folio.operators import (audits, billing, enrich, extract, files, labels, multilabel, parse, printed, reconcile,
+                             search, text, training)
 from folio.functions import paths
 from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports
@@ -138,6 +139,11 @@ def dashboard_charts(spark, base_dir):
     return reports.dashboard_charts(insights(spark, base_dir))
 
 
+def dashboard_table(spark, base_dir, out_dir: str | None = None, **filters):
+    """Store the insight table once, then show it in display form; other filters can be answered from ``out_dir``."""
+    return reports.dashboard_table(_stored(insights(spark, base_dir), out_dir or fresh_dir(spark, "insights")), **filters)
+
+
 def review_queue(spark, base_dir, k: int = 50):
     return reports.review_queue(insights(spark, base_dir), k)
 
@@ -322,6 +328,48 @@ def royalty_reconciliation(spark, base_dir):
     return reconcile.royalty_reconciliation(t.stage_files, t.model_answers, t.royalty_lines)
 
 
+def financial_close(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return audits.financial_close(t.stage_files, t.model_answers, t.invoice_lines, t.royalty_lines)
+
+
+def answer_drift(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return audits.answer_drift(t.stage_files, t.model_answers, t.invoice_lines, t.royalty_lines)
+
+
+def extraction_accuracy(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return audits.extraction_accuracy(t.stage_files, t.invoice_lines, t.royalty_lines)
+
+
+def document_amendments(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return audits.document_amendments(t.stage_files, t.model_answers)
+
+
+def contract_register(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return printed.contract_register(t.stage_files, t.glossary)
+
+
+def royalty_contract_coverage(spark, base_dir):
+    return printed.royalty_contract_coverage(contract_register(spark, base_dir), Tables(spark, base_dir).royalty_lines)
+
+
+def printed_total_audit(spark, base_dir):
+    t = Tables(spark, base_dir)
+    return printed.printed_total_audit(t.stage_files, t.glossary)
+
+
+def search_index(spark, base_dir, out_dir: str | None = None):
+    """Index the English text of all documents, translated where needed; returns the stored entries."""
+    t = Tables(spark, base_dir)
+    english = text.with_translation(parse.parse_documents(t.stage_files), _translator(t)).select(
+        "document_id", F.coalesce("translated_text", "text").alias("text"))
+    return search.search_index(english, out_dir or fresh_dir(spark, "search-index"))
+
+
 def line_item_reconciliation(spark, base_dir):
     t = Tables(spark, base_dir)
     return reconcile.line_item_reconciliation(t.stage_files, t.invoice_lines)

@@ -503,8 +503,14 @@ def percent(c: Column) -> Column:
     return F.coalesce(F.concat(F.format_number(c * 100, 2), F.lit("%")), F.lit(NOT_AVAILABLE))
 
 
-def yes_no(c: Column) -> Column:
-    return F.when(c, F.lit("Yes")).when(~c, F.lit("No"))
+def dashboard_table(insights: DataFrame, **filters) -> DataFrame:
+    """The rows of ``insights_filter`` as the dashboard shows them."""
+    return insights_filter(insights, **filters).select(
+        "document_id", title_label(F.col("document_type")).alias("type"), "vendor_territory",
+        money(F.col("total_amount")).alias("amount"), "document_date",
+        title_label(F.col("priority_level")).alias("priority"),
+        percent(F.col("overall_confidence_score")).alias("confidence"),
+        F.when(F.col("requires_manual_review"), "Yes").otherwise("No").alias("needs_review"))
 
 
 def report_format(queue: DataFrame) -> DataFrame:
@@ -546,3 +552,15 @@ def review_queue_export(queue: DataFrame, folder: str, stamp: str) -> str:
      .option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(parts))
     _as_one_file(queue.sparkSession, parts, target)
     return target
+
+
+DASHBOARD_TABLE_SQL = f"""
+SELECT document_id,
+       list_aggregate(list_transform(string_split(lower(document_type), '_'), lambda w: upper(w[1]) || w[2:]), 'string_agg', ' ')
+         AS type,
+       vendor_territory, coalesce('$' || format('{{:,.2f}}', CAST(total_amount AS DOUBLE)), 'N/A') AS amount, document_date,
+       upper(priority_level[1]) || lower(priority_level[2:]) AS priority,
+       coalesce(format('{{:.2f}}%', CAST(overall_confidence_score * 100 AS DOUBLE)), 'N/A') AS confidence,
+       CASE WHEN requires_manual_review THEN 'Yes' ELSE 'No' END AS needs_review
+FROM ({INSIGHTS_FILTER_SQL})
+"""
