@@ -1,60 +1,27 @@
 """The answer log as a stream: per document version, the answer that counts.
 
-A custom stateful operator (``applyInPandasWithState``) keeps, per version
-``(document_id, file_md5)``, the answer ids already seen, the call and
-failure counts and the latest successful answer.  Records delivered twice
-are recognised by their ``answer_id`` across micro-batches, so they never
-change a count; state lives in the stream checkpoint, so a restart neither
-loses nor repeats records.  The state per version is bounded by that
-version's retries; grouping by version spreads the busiest path's versions
-over many keys.
+Records delivered twice are recognised by their ``answer_id`` across
+micro-batches, so they never change a count. The ids seen and the running
+aggregates live in the stream checkpoint, so a restart neither loses nor
+repeats records. Grouping by version spreads the busiest path over many keys.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = ("document_id string, file_md5 string, answer_id long, answered_at timestamp_ntz, "
-                 "attempts long, failures long")
-STATE_SCHEMA = ("seen string, attempts long, failures long, best_id long, best_at timestamp_ntz")
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        seen_text, attempts, failures, best_id, best_at = state.get
-        seen = set(int(x) for x in seen_text.split(",") if x)
-    else:
-        seen, attempts, failures, best_id, best_at = set(), 0, 0, None, None
-    for pdf in batches:
-        for answer_id, answered_at, error in zip(pdf["answer_id"], pdf["answered_at"], pdf["error"]):
-            answer_id = int(answer_id)
-            if answer_id in seen:
-                continue
-            seen.add(answer_id)
-            attempts += 1
-            if error is not None and not (isinstance(error, float) and pd.isna(error)):
-                failures += 1
-                continue
-            stamp = pd.Timestamp(answered_at)
-            if best_at is None or (stamp, answer_id) > (pd.Timestamp(best_at), best_id):
-                best_id, best_at = answer_id, stamp
-    state.update((",".join(str(x) for x in sorted(seen)), attempts, failures, best_id,
-                  None if best_at is None else pd.Timestamp(best_at).to_pydatetime()))
-    if best_id is not None:
-        yield pd.DataFrame([{"document_id": key[0], "file_md5": key[1], "answer_id": best_id,
-                             "answered_at": pd.Timestamp(best_at), "attempts": attempts, "failures": failures}])
 
 
 def answer_state_stream(answers_stream: DataFrame) -> DataFrame:
+    """Per ``(document_id, file_md5)``: calls, failures and the latest successful answer so far."""
+    worked = F.col("error").isNull()
+    latest = F.max(F.when(worked, F.struct("answered_at", "answer_id")))
     return (answers_stream.select("document_id", "file_md5", "answer_id", "answered_at", "error")
-            .groupBy("document_id", "file_md5")
-            .applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout))
+            .dropDuplicates(["answer_id"]).groupBy("document_id", "file_md5")
+            .agg(latest.alias("latest"), F.count(F.lit(1)).alias("attempts"), F.count_if(~worked).alias("failures"))
+            .where("latest IS NOT NULL")
+            .select("document_id", "file_md5", "latest.answer_id", "latest.answered_at", "attempts", "failures"))
 
 
 def start_answer_stream(answers_stream: DataFrame, out_dir: str, checkpoint_dir: str,

@@ -23,6 +23,8 @@ other.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,7 @@ from folio.operators import answers as ans
 from folio.operators import catalog as cat
 from folio.operators import enrich, parse, text
 from folio.plans import refresh
+from folio.sources.folder import folder_files, read_files
 
 DERIVED = ["parsed", "translated", "enriched", "insights"]
 
@@ -49,10 +52,14 @@ def _batches(spark: SparkSession, path: str, before: int | None = None) -> DataF
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def current_catalog(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
+def current_catalog(spark: SparkSession, out_dir: str, before: int | None = None,
+                    only: DataFrame | None = None) -> DataFrame | None:
+    """Latest catalog rows, or those of the paths ``only (file_path)``."""
     rows = _batches(spark, f"{out_dir}/catalog", before)
     if rows is None:
         return None
+    if only is not None:
+        rows = rows.join(only, "file_path", "left_semi")
     keep = [c for c in rows.columns if c not in ("file_path",)]
     latest = rows.groupBy("file_path").agg(
         F.max_by(F.struct(*keep), F.struct("listed_at", "batch_id")).alias("v"))
@@ -75,11 +82,13 @@ def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: current_table(spark, out_dir, name) for name in refresh.TABLES}
 
 
-def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_rows: DataFrame, translator) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_log: DataFrame, translator) -> None:
+    """Bring all tables up to date with ``batch``; of earlier state and answers, only those of its documents are used."""
     spark = batch.sparkSession
     pdf = cat.pdf_rows(batch)
-    fresh = cat.latest_per_path(pdf, cat.LISTING_VALUES)
-    state = current_catalog(spark, out_dir, before=batch_id)
+    cat.latest_per_path(pdf, cat.LISTING_VALUES).write.mode("overwrite").parquet(f"{out_dir}/_listed/batch_id={batch_id}")
+    fresh = spark.read.parquet(f"{out_dir}/_listed/batch_id={batch_id}")
+    state = current_catalog(spark, out_dir, before=batch_id, only=fresh.select(F.col("relative_path").alias("file_path")))
     if state is None:
         advanced = fresh.withColumn("_changed", F.lit(True))
     else:
@@ -101,6 +110,8 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_rows: Da
      .write.mode("overwrite").parquet(f"{out_dir}/_changes/batch_id={batch_id}"))
     rows = pdf.join(changed, ["relative_path", "listed_at"], "left_semi")
     docs = parse.documents(rows, with_text=True)
+    ids = spark.read.parquet(f"{out_dir}/_changes/batch_id={batch_id}")
+    answer_rows = ans.latest_answers(answer_log.join(ids, "document_id", "left_semi"))
     tables = refresh.derive_tables(docs, answer_rows, translator)
     for name in DERIVED:
         tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
@@ -110,11 +121,10 @@ def start_document_stream(listing_stream: DataFrame, answer_log: DataFrame, glos
                           checkpoint_dir: str, trigger: dict | None = None,
                           after_batch=None) -> StreamingQuery:
     """Start the stream; ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: available now)."""
-    answer_rows = ans.latest_answers(answer_log)
     translator = text.glossary_translator(glossary)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, out_dir, answer_rows, translator)
+        process_batch(batch, batch_id, out_dir, answer_log, translator)
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
@@ -124,6 +134,28 @@ def start_document_stream(listing_stream: DataFrame, answer_log: DataFrame, glos
     return writer.start()
 
 
+def refresh_from_folder(spark: SparkSession, folder: str, answer_log: DataFrame, glossary: DataFrame,
+                        out_dir: str) -> int:
+    """Process all files of ``folder`` that are new or differ in size or modified time; returns the batch number.
+
+    Run it on a schedule where files are overwritten. A run that failed is
+    repeated by the next one under the same number.
+    """
+    done = _batches(spark, f"{out_dir}/{DERIVED[-1]}")  # the table that a batch writes last
+    last = None if done is None else done.agg(F.max("batch_id")).first()[0]
+    batch_id = 0 if last is None else last + 1
+    files = folder_files(spark, folder)
+    state = current_catalog(spark, out_dir, before=batch_id)
+    if state is not None:
+        known = state.select(F.col("file_path").alias("relative_path"), F.col("file_size_bytes").alias("size"),
+                             F.col("upload_date").alias("last_modified"))
+        files = files.join(known, ["relative_path", "size", "last_modified"], "left_anti")
+    found = f"{out_dir}/_found-{uuid.uuid4().hex[:12]}"
+    read_files(cat.pdf_rows(files), folder).write.parquet(found)
+    process_batch(spark.read.parquet(found), batch_id, out_dir, answer_log, text.glossary_translator(glossary))
+    return batch_id
+
+
 STREAM_INSIGHT_COLUMNS = [
     "document_id", "insight_id", "document_type", "total_amount", "currency", "document_date",
     "vendor_territory", "overall_confidence_score", "requires_manual_review", "manual_review_reason",
@@ -177,14 +209,18 @@ def review_alerts(listing: DataFrame, answer_rows: DataFrame) -> DataFrame:
             .select(*[judged[c] if c in judged.columns else first[c] for c in ALERT_COLUMNS]))
 
 
+def _answers_for(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
+    """The answers that count, of the documents in ``listing`` only."""
+    ids = cat.pdf_rows(listing).select(cat.paths.document_id(F.col("relative_path")).alias("document_id")).distinct()
+    return ans.latest_answers(answer_log.join(ids, "document_id", "left_semi"))
+
+
 def start_alert_stream(listing_stream: DataFrame, answer_log: DataFrame, out_dir: str, checkpoint_dir: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Emit each version's alert once; a later-arriving earlier listing only corrects first_listed."""
-    answer_rows = ans.latest_answers(answer_log)
-
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = review_alerts(batch, answer_rows)
+        new = review_alerts(batch, _answers_for(batch, answer_log))
         seen = _batches(spark, f"{out_dir}/alerts", before=batch_id)
         if seen is not None:
             known = seen.groupBy("document_id", "file_md5").agg(F.min("first_listed").alias("_known"))

@@ -1,3 +1,5 @@
+import os
+
 from folio.operators import enrich, parse
 from folio.plans import jobs
 from folio.sources.folder import folder_listing
@@ -10,7 +12,7 @@ def test_ingested_folder_reads_back_identically(spark, small_dir, tmp_path):
     report = {r.relative_path: r for r in
               jobs.file_ingest(spark, small_dir, pattern=r"\.[pP][dD][fF]$", destination=dest).collect()}
     listed = {r.relative_path: r for r in folder_listing(spark, dest).collect()}
-    copied = {p: r for p, r in report.items() if r.status == "copied" and r.bytes > 0}
+    copied = {p: r for p, r in report.items() if r.status == "copied"}
     assert set(listed) == set(copied)
     for p, r in listed.items():
         assert (r.size, r.md5) == (copied[p].bytes, copied[p].md5)
@@ -38,12 +40,40 @@ def test_document_stream_from_a_real_folder(spark, small_dir, tmp_path):
                                          out, ckpt)
     q.awaitTermination()
     got = doc_stream.insights_view(spark, out).select("document_id", "manual_review_reason", "total_amount")
-    batch = enrich.insights_table(parse.documents(folder_listing(spark, dest), with_text=False),
-                                  ans.latest_answers(t.model_answers))
+    listing = folder_listing(spark, dest).where("size > 0")  # Spark's file stream skips empty files
+    batch = enrich.insights_table(parse.documents(listing, with_text=False), ans.latest_answers(t.model_answers))
     expected = batch.select("document_id", "manual_review_reason", "total_amount")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_refresh_from_folder_finds_overwritten_empty_and_old_files(spark, small_dir, tmp_path):
+    from folio.session import fresh_dir
+    from folio.streaming import documents as doc_stream
+    folder, out = tmp_path / "store4", fresh_dir(spark, "folder-refresh")
+    jobs.file_ingest(spark, small_dir, pattern=r"^contracts/", destination=str(folder)).collect()
+    t = Tables(spark, small_dir)
+
+    def refresh_and_compare():
+        doc_stream.refresh_from_folder(spark, str(folder), t.model_answers, t.glossary, out)
+        columns = ["document_id", "document_type", "manual_review_reason", "total_amount"]
+        listing = folder_listing(spark, str(folder))
+        batch = enrich.insights_table(parse.documents(listing), ans.latest_answers(t.model_answers)).select(*columns)
+        got = doc_stream.insights_view(spark, out).select(*columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, batch.collect()))
+        catalog = doc_stream.current_catalog(spark, out)
+        return {r.file_path: (r.file_md5, r.file_size_bytes) for r in catalog.collect()}
+
+    before = refresh_and_compare()
+    path = sorted(p for p, (_, size) in before.items() if size)[0]
+    (folder / path).write_text("made-up amended text")
+    (folder / "_empty.pdf").write_bytes(b"")
+    (folder / "old.pdf").write_text("made-up old text")
+    os.utime(folder / "old.pdf", (631152000, 631152000))
+    after = refresh_and_compare()
+    assert {p for p in after if after[p] != before.get(p)} == {path, "_empty.pdf", "old.pdf"}
+    assert after["_empty.pdf"][1] == 0
+
+
 def test_default_ingest_pattern_copies_pdf_files(spark, small_dir, tmp_path):
     rows = jobs.file_ingest(spark, small_dir, destination=str(tmp_path / "all")).collect()
     assert rows and all(r.relative_path.lower().endswith(".pdf") for r in rows)
