@@ -21,7 +21,8 @@ from folio.operators import (audits, billing, enrich, extract, files, labels, mu
 from folio.functions import paths
 from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports
-from folio.session import fresh_dir
+from folio.session import fresh_dir, path_exists
+from folio.sources.folder import changed_files, folder_files, read_files
 from folio.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -52,6 +53,22 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def record_folder(spark, base_dir, folder: str):
+    """Append the new and changed files of a real folder to ``stage_files``, on which the other jobs work.
+
+    Returns what was added.
+    """
+    table = f"{base_dir.rstrip('/')}/stage_files.parquet"
+    found = folder_files(spark, folder)
+    if path_exists(spark, table):
+        found = changed_files(found, file_listing(spark, base_dir))
+    added = fresh_dir(spark, "folder-listing")
+    read_files(found, folder).write.parquet(added)
+    rows = spark.read.parquet(added)
+    rows.write.mode("append").parquet(table)
+    return rows.drop("content")
+
+
 def file_listing(spark, base_dir, pattern: str | None = None):
     return cat.file_listing(Tables(spark, base_dir).stage_files, pattern)
 

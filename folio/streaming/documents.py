@@ -33,20 +33,14 @@ from folio.operators import answers as ans
 from folio.operators import catalog as cat
 from folio.operators import enrich, parse, text
 from folio.plans import refresh
-from folio.sources.folder import folder_files, read_files
+from folio.session import path_exists
+from folio.sources.folder import changed_files, folder_files, read_files
 
 DERIVED = ["parsed", "translated", "enriched", "insights"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def _batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
     return df if before is None else df.where(F.col("batch_id") < before)
@@ -149,7 +143,7 @@ def refresh_from_folder(spark: SparkSession, folder: str, answer_log: DataFrame,
     if state is not None:
         known = state.select(F.col("file_path").alias("relative_path"), F.col("file_size_bytes").alias("size"),
                              F.col("upload_date").alias("last_modified"))
-        files = files.join(known, ["relative_path", "size", "last_modified"], "left_anti")
+        files = changed_files(files, known)
     found = f"{out_dir}/_found-{uuid.uuid4().hex[:12]}"
     read_files(cat.pdf_rows(files), folder).write.parquet(found)
     process_batch(spark.read.parquet(found), batch_id, out_dir, answer_log, text.glossary_translator(glossary))
