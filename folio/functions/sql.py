@@ -78,9 +78,9 @@ def detect_sql(stop_rows, t: str) -> str:
 def register_sql_functions(spark: SparkSession, glossary: DataFrame, label_cues: DataFrame,
                            stop_words: DataFrame, prefix: str = "folio_") -> list[str]:
     """Register the five document functions for this session; returns their names."""
-    g = text._vocabulary(glossary.select("lang", "phrase", "english").distinct(), "glossary")
-    c = text._vocabulary(label_cues, "label_cues")
-    w = text._vocabulary(stop_words.select("lang", "word").distinct(), "stop_words")
+    g = glossary.select("lang", "phrase", "english").distinct().collect()
+    c = label_cues.collect()
+    w = stop_words.select("lang", "word").distinct().collect()
     bodies = {
         "parse": ("content BINARY", "STRUCT<text: STRING, parse_error: STRING>", parse_sql("content")),
         "translate": ("txt STRING, lang STRING", "STRING", translate_sql(g, "txt", "lang")),

@@ -2,66 +2,71 @@
 
 Evidence for a label comes from two places:
 
-* the task description: each label's description words and cue phrases
-  (counted in the document's first 4,000 characters, as the single-label
-  classifier does), and
+* the task description: each label's description words and cue phrases, and
 * example documents: reviewer-labelled documents (consensus label of their
   current version) teach which words indicate each label -- a word counts
   for a label when at least ``purity`` of the examples containing it carry
   that label and at least ``support`` examples contain it.
 
-A document gets every label whose evidence is at least ``keep`` times its
-best label's evidence.  Word statistics are grouped by word, so the work is
-spread over the vocabulary; the term table is joined to documents on the
-word, letting adaptive execution pick the join strategy from its real size.
+A label's weights add up to 1 for its average example, so labels with long
+documents don't outweigh the others. A document gets every label whose evidence is at least ``keep`` times its
+best label's evidence. Words are hashed to a fixed number of buckets, so the
+learned weights have a bounded size and go to the documents: words are never
+shuffled to meet them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.operators import text
 
+BUCKETS = 1 << 18
+CUE_WEIGHT = 0.5
+DESCRIPTION_WEIGHT = 0.05
 
-def _doc_words(df: DataFrame) -> DataFrame:
-    return (df.select("document_id", F.explode(F.array_distinct(text.letter_tokens(F.col("text")))).alias("word"))
-            .where(F.length("word") >= 3))
 
+def word_buckets(content: Column, shortest: int = 3) -> Column:
+    """The distinct hashed words of a text."""
+    words = F.filter(text.letter_tokens(content), lambda w: F.length(w) >= shortest)
+    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
 
-def label_terms(examples: DataFrame, label_cues: DataFrame, support: int = 3, purity: float = 0.9) -> DataFrame:
-    """(word, label, weight) from labelled examples plus description words (weight 1)."""
-    words = _doc_words(examples).join(examples.select("document_id", "label"), "document_id")
-    per_label = words.groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_label.groupBy("word").agg(F.sum("n").alias("total"))
-    learned = (per_label.join(totals, "word")
+
+def label_weights(examples: DataFrame, label_cues: DataFrame, support: int = 3, purity: float = 0.9) -> DataFrame:
+    """``bucket, label, weight`` from labelled examples and description words; bounded by the buckets."""
+    counts = (examples.select("label", F.explode(word_buckets(F.col("text"))).alias("bucket"))
+              .groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")))
+    learned = (counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("label"),
+                                            F.max("n").alias("n"), F.sum("n").alias("total"))
                .where((F.col("n") >= support) & (F.col("n") >= F.col("total") * F.lit(purity)))
-               .select("word", "label", F.lit(1.0).alias("weight")))
-    described = (label_cues.select("label", F.explode(text.letter_tokens(F.col("description"))).alias("word"))
-                 .where(F.length("word") >= 4).distinct()
-                 .select("word", "label", F.lit(0.5).alias("weight")))
-    return learned.unionByName(described).groupBy("word", "label").agg(F.max("weight").alias("weight"))
+               .select("bucket", "label", "n"))
+    usual = (learned.groupBy("label").agg(F.sum("n").alias("hits"))
+             .join(examples.groupBy("label").agg(F.count(F.lit(1)).alias("examples")), "label"))
+    learned = learned.join(usual, "label").select("bucket", "label", (F.col("examples") / F.col("hits")).alias("weight"))
+    described = label_cues.select("label", F.explode(word_buckets(F.col("description"), 4)).alias("bucket"),
+                                  F.lit(DESCRIPTION_WEIGHT).alias("weight"))
+    return learned.unionByName(described.select("bucket", "label", "weight")).groupBy("bucket", "label").agg(
+        F.max("weight").alias("weight"))
 
 
 def classify_multilabel(parsed: DataFrame, examples: DataFrame, label_cues: DataFrame, classifier,
                         keep: float = 0.5) -> DataFrame:
     """(document_id, labels ordered by evidence, scores) for every document with text."""
-    docs = parsed.where(F.col("text").isNotNull()).select("document_id", "text")
-    terms = label_terms(examples, label_cues)
-    learned = (_doc_words(docs).join(terms, "word")
-               .groupBy("document_id", "label").agg(F.sum("weight").alias("score")))
-    cue_label = docs.select("document_id", F.explode(classifier(F.col("text"))).alias("label"),
-                            F.lit(5.0).alias("score"))
-    scores = (learned.unionByName(cue_label).groupBy("document_id", "label")
-              .agg(F.sum("score").alias("score")))
-    best = scores.groupBy("document_id").agg(
-        F.max("score").alias("best"),
-        F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), "label", "score"))).alias("ranked"))
-    out = best.select(
+    docs = parsed.where(F.col("text").isNotNull()).select(
+        "document_id", word_buckets(F.col("text")).alias("buckets"), classifier(F.col("text")).alias("cued"))
+    # Bucket -1 carries no weight: it keeps documents without words, and brings in the label that the cues give.
+    words = docs.select("document_id", F.explode(F.concat("buckets", F.array(F.lit(-1)))).alias("bucket"), "cued")
+    found = words.join(F.broadcast(label_weights(examples, label_cues)), "bucket", "left")
+    cue = (F.col("bucket") == -1) & (F.size("cued") > 0)
+    scores = (found.select("document_id", F.when(cue, F.get("cued", F.lit(0))).otherwise(F.col("label")).alias("label"),
+                           F.when(cue, F.lit(CUE_WEIGHT)).otherwise(F.coalesce("weight", F.lit(0.0))).alias("score"))
+              .groupBy("document_id", "label").agg(F.sum("score").alias("score")))
+    # At most one entry for each label, and one without a label.
+    ranked = scores.groupBy("document_id").agg(F.sort_array(F.collect_list(F.when(
+        F.col("label").isNotNull(), F.struct((-F.col("score")).alias("order"), "label", "score")))).alias("ranked"))
+    best = F.get("ranked", F.lit(0))["score"]
+    return ranked.select(
         "document_id",
-        F.transform(F.filter("ranked", lambda s: s["score"] >= F.col("best") * F.lit(keep)),
-                    lambda s: s["label"]).alias("labels"),
+        F.transform(F.filter("ranked", lambda s: s["score"] >= best * F.lit(keep)), lambda s: s["label"]).alias("labels"),
         F.map_from_entries(F.transform("ranked", lambda s: F.struct(s["label"], s["score"]))).alias("scores"))
-    return docs.select("document_id").join(out, "document_id", "left").select(
-        "document_id", F.coalesce("labels", F.array().cast("array<string>")).alias("labels"),
-        F.coalesce("scores", F.create_map().cast("map<string,double>")).alias("scores"))

@@ -4,8 +4,8 @@ detection, token counts, printed line items and personal-data masking.
 The default backends are rule-based and run entirely as JVM-side column
 expressions (regex, arrays, higher-order functions), so they stay inside
 whole-stage code generation.  The small, fixed vocabularies that drive them
-(glossary, label cues, stop words) are read once and compiled into
-expressions; their size is checked first.  Each job also accepts a user
+(glossary, label cues, stop words) do not grow with the documents; they are
+read once and compiled into expressions.  Each job also accepts a user
 function of the text column to replace the rule backend.
 """
 
@@ -20,20 +20,11 @@ from folio.operators import parse
 
 CLASSIFIER_MAX_CHARS = 4000
 TARGET_LANGUAGE = "en"
-# Largest vocabulary compiled into expressions; larger ones need a model backend.
-MAX_VOCABULARY_ROWS = 20000
 
 INVOICE_NUMBER = r"INV-[0-9]{10}(?![0-9])"
 STATEMENT_NUMBER = r"RS-[0-9]{10}(?![0-9])"
 
 
-def _vocabulary(df: DataFrame, what: str) -> list:
-    n = df.count()
-    if n > MAX_VOCABULARY_ROWS:
-        raise ValueError(f"{what} has {n} rows; more than {MAX_VOCABULARY_ROWS} need a model backend")
-    return df.collect()
-
-
 def _quote(s: str) -> str:
     return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
@@ -48,7 +39,7 @@ def glossary_pattern(phrases: list[str]) -> str:
 
 def glossary_translator(glossary: DataFrame) -> Callable[[Column, Column], Column]:
     """Build ``f(text, lang) -> translated text`` from a (lang, phrase, english) table."""
-    rows = _vocabulary(glossary.select("lang", "phrase", "english").distinct(), "glossary")
+    rows = glossary.select("lang", "phrase", "english").distinct().collect()
     by_lang: dict[str, dict[str, str]] = {}
     for r in rows:
         by_lang.setdefault(r["lang"], {})[r["phrase"]] = r["english"]
@@ -101,7 +92,7 @@ def cue_classifier(label_cues: DataFrame, max_chars: int | None = CLASSIFIER_MAX
 
     Cues are sought in the first ``max_chars`` characters, or in the whole text if that is None.
     """
-    rows = sorted(_vocabulary(label_cues, "label_cues"), key=lambda r: r["position"])
+    rows = sorted(label_cues.collect(), key=lambda r: r["position"])
 
     def classify(text: Column) -> Column:
         head = F.lower(text if max_chars is None else F.substring(text, 1, max_chars))
@@ -137,7 +128,7 @@ def letter_tokens(text: Column) -> Column:
 
 def stop_word_detector(stop_words: DataFrame) -> Callable[[Column], Column]:
     """Build ``f(text) -> struct(detected_language, hits)`` from (lang, word) lists."""
-    rows = _vocabulary(stop_words.select("lang", "word").distinct(), "stop_words")
+    rows = stop_words.select("lang", "word").distinct().collect()
     words: dict[str, list[str]] = {}
     for r in rows:
         words.setdefault(r["lang"], []).append(r["word"])

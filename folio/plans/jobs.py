@@ -508,9 +508,10 @@ def sql_functions(spark, base_dir):
 def classify_multilabel(spark, base_dir):
     """Labels from label descriptions, cue phrases and reviewer-labelled example documents."""
     t = Tables(spark, base_dir)
-    docs = parse.documents(t.stage_files, with_text=True)
+    # Examples and documents share one pass over the files.
+    docs = _stored(parse.documents(t.stage_files, with_pages=False), fresh_dir(spark, "parsed"))
     examples = training.training_pairs(docs, labels.label_consensus(t.type_labels))
-    return multilabel.classify_multilabel(parse.parsed_view(docs), examples, t.label_cues,
+    return multilabel.classify_multilabel(docs, examples, t.label_cues,
                                           text.cue_classifier(t.label_cues, max_chars=None))
 
 

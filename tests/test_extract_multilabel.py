@@ -48,4 +48,21 @@ def test_multilabel_recalls_held_out_labels(spark):
     assert rows
     recall = sum(1 for r in rows if r.label in r.labels) / len(rows)
     assert recall >= 0.9, recall
+    # Reviewers gave each of these documents one label, so others are mostly wrong.
+    precision = sum(r.label in r.labels for r in rows) / sum(len(r.labels) for r in rows)
+    assert precision >= 0.8, precision
     assert out.count() == docs.where("text is not null").count()
+
+
+def test_multilabel_gives_two_labels_to_a_document_of_two_kinds(spark, small_dir):
+    t = Tables(spark, small_dir)
+    docs = parse.documents(t.stage_files)
+    pairs = training.training_pairs(docs, labels.label_consensus(t.type_labels)).cache()
+    kinds = {r.label: r.text for r in pairs.where("label IN ('INVOICE', 'CONTRACT')").orderBy("document_id").collect()
+             if r.text.isascii()}
+    # Made up for the test: an invoice with the agreement attached, and a text without words.
+    made = spark.createDataFrame([("both", kinds["INVOICE"] + "\f" + kinds["CONTRACT"]), ("none", "12 34")],
+                                 "document_id string, text string")
+    out = {r.document_id: r.labels for r in multilabel.classify_multilabel(
+        made, pairs, t.label_cues, text.cue_classifier(t.label_cues, max_chars=None)).collect()}
+    assert set(out["both"]) == {"INVOICE", "CONTRACT"} and out["none"] == []
