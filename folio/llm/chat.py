@@ -2,8 +2,9 @@
 
 A turn is rendered as ``<s>role``, a line break, the text and ``</s>``. Each
 rendered turn is parsed again; where the parser does not recover the same
-turn, the text is escaped: a backslash goes after the first character of every
-control string in it. All work is done with SQL expressions.
+turn, or the text has a control string that a tokenizer would obey, the text is
+escaped: a backslash goes after the first character of every control string in
+it. All work is done with SQL expressions.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
 TURN = r"(?s)<s>([^\n]*)\n(.*?)</s>"
 
 
+def _quote(text: str) -> str:
+    return re.sub(r"([\[\]/<>])", r"\\\1", text)
+
+
 def _after_first(slashes: str) -> str:
     """A pattern for the rest of a control string behind ``slashes``, for each first character."""
-    quote = lambda text: re.sub(r"([\[\]/<>])", r"\\\1", text)
     by_first: dict[str, list[str]] = {}
     for control in CONTROLS:
-        by_first.setdefault(control[0], []).append(quote(control[1:]))
-    return "|".join(f"(?<={quote(first)}){slashes}(?=\\\\*(?:{'|'.join(rest)}))" for first, rest in by_first.items())
+        by_first.setdefault(control[0], []).append(_quote(control[1:]))
+    return "|".join(f"(?<={_quote(first)}){slashes}(?=\\\\*(?:{'|'.join(rest)}))" for first, rest in by_first.items())
 
 
 def escape(text: Column) -> Column:
@@ -62,7 +66,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     head = F.concat(F.lit(OPEN), F.url_encode("role"), F.lit("\n"))
     plain = F.concat(head, F.col("text"), F.lit(CLOSE))
     same = (parse_roles(plain) == F.array("role")) & (parse_texts(plain) == F.array("text"))
-    body = F.when(same, F.col("text")).otherwise(escape(F.col("text")))
+    obeyed = F.col("text").rlike("|".join(map(_quote, CONTROLS)))
+    body = F.when(same & ~obeyed, F.col("text")).otherwise(escape(F.col("text")))
     rows = rows.select("conv_id", F.struct(
         "turn", "role", "text", head.alias("head"), body.alias("body"),
         (F.col("role") == trained_role).alias("trained")).alias("_turn"))

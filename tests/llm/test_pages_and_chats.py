@@ -71,6 +71,17 @@ def test_chats_are_read_back_exactly(spark):
     assert chat.format_conversations(turns.where("false")).count() == 0
 
 
+def test_each_control_string_alone_is_escaped(spark):
+    # Made-up turns, each with a single control string.
+    turns = spark.createDataFrame([(k, 0, "assistant", f"say {c} now") for k, c in enumerate(chat.CONTROLS)],
+                                  "conv_id long, turn long, role string, text string")
+    made = chat.format_conversations(turns)
+    bodies = {r["conv_id"]: r["segments"][1]["text"] for r in made.collect()}
+    read = {r["conv_id"]: r["t"] for r in made.select("conv_id", chat.parse_texts(chat.formatted()).alias("t")).collect()}
+    for k, control in enumerate(chat.CONTROLS):
+        assert control not in bodies[k] and read[k] == [f"say {control} now"]
+
+
 def test_blocks_of_untidy_markup():
     page = "<body><ul><li>a<li>b &amp;\n c</ul><script>if (a<b) '</p>'</script><p>x<b>y</b>z<br>w<p title='>'>q<!-- <p>no --></body> end"
     assert [t for _, t in page_text.page_blocks(page)] == ["a", "b & c", "xyz w", "q", "end"]
