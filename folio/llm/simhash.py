@@ -165,13 +165,15 @@ def near_links(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id, text_hash, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, text_hash, fingerprint, component_id, component`` for every row of ``docs``.
 
     ``fingerprint`` has 16 hexadecimal digits; ``component_id`` is the smallest
     ``doc_id`` reachable over fingerprints that differ in at most ``max_bits``
     bits. Exact copies share a fingerprint and are compared once. Texts without
     words have fingerprint zero and are linked like any other. NULL ids are
-    kept, but never name a component that has another id.
+    kept, but never name a component that has another id. ``component`` is the
+    lowest fingerprint of the component, as a signed integer: unlike
+    ``component_id`` it is unique where ids are NULL or shared by several texts.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -179,9 +181,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     linked = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left")
     linked = linked.withColumn("component", F.coalesce("component", "bits"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = linked.join(names, "component").select("bits", "component_id")
+    classes = linked.join(names, "component").select("bits", "component_id", "component")
     return marked.join(classes, "bits").select(
-        "doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "component")
 
 
 def keep_one_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -189,7 +191,7 @@ def keep_one_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     The document with the smallest id of a group stays; of repeated rows, one.
     """
-    keep = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.*")
+    keep = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("k")).select("k.*")
     marked = docs.withColumn("_hash", F.xxhash64("text"))
     same = marked["doc_id"].eqNullSafe(keep["doc_id"]) & (marked["_hash"] == keep["text_hash"])
     return marked.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")

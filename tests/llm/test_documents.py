@@ -145,6 +145,15 @@ def test_near_duplicates(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_groups_without_own_ids_keep_one_document_each(spark):
+    texts = [" ".join(f"{w}{k}" for k in range(40)) for w in ("ash", "birch", "cedar", "elm", "fir")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_each(frame, simhash.near_duplicates(frame)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(
+        [(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4])])
+
+
 @pytest.mark.parametrize("bits", [0, 1, 3, 5])
 def test_ring_links_lose_nothing(spark, bits):
     from folio.operators.components import connected_components
