@@ -91,3 +91,16 @@ def test_redaction_masks_contact_data(spark):
     df = spark.createDataFrame(rows, "document_id string, text string, processed_at timestamp_ntz")
     out = text.redact_documents(df).collect()[0].redacted_text
     assert "example.com" not in out and "912 345 678" not in out and "246862525773" not in out
+
+
+def test_redaction_masks_labelled_phone_numbers(spark):
+    from folio.operators import text
+    # Made-up numbers for the test.
+    phones = ["Tel: 030 1234 5678", "Phone 555-0123", "TELÉFONO: 912 345 678", "Telefon: 030/1234567", "telefone: 21 3456 7890",
+              "Fax: 0301234567", "Mobile: 0170 1234567", "Tel.: +49 (0)30 1234 5678", "phone no. 1-800-555-0123"]
+    others = ["Ref: 030 1234 5678", "Hotel: 030 1234 5678", "Fax: 3 pages"]
+    df = spark.createDataFrame([(t, t, None) for t in phones + others],
+                               "document_id string, text string, processed_at timestamp_ntz")
+    out = {r.document_id: r.redacted_text for r in text.redact_documents(df).collect()}
+    assert all(out[t].endswith("[PHONE]") and not any(c.isdigit() for c in out[t]) for t in phones)
+    assert all(out[t] == t for t in others)
