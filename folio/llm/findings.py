@@ -27,15 +27,26 @@ def starter_findings(spark: SparkSession) -> DataFrame:
             array(' password = "', concat(substr(b, 1, 10 + id % 8), '7'), '"', 'yes'),
             array(' secret=', b, ' ', 'yes'), array(' Authorization: Bearer ', concat('eyJ0', b), ' ', 'yes'),
             array(' access_key = ''', substr(h, 1, 32), '''', 'yes'),
+            array(' DB_PASSWORD="', concat(initcap(w), id % 10, substr(w, 1, 3), '&', id % 7), '"', 'yes'),
+            array(' SMTP_PASSWORD=', concat(initcap(w), '#', id % 100, upper(substr(w, 2, 2))), ' ', 'yes'),
+            array(' "adminPassword": "', concat(w, initcap(substr(w, 1, 4)), '!'), '"', 'yes'),
+            array(' clientSecret: ''', substr(translate(b, '+/=', 'XYZ'), 3, 12 + id % 20), '''', 'yes'),
+            array(' secret_key=', substr(translate(b, '+/=', 'XYZ'), 5, 10 + id % 20), ' ', 'yes'),
             array(' commit ', h, ' ', 'no'), array(' sha256: ', h, ' ', 'no'), array(' etag "', substr(h, 1, 32), '"', 'no'),
             array(' ', string(4000000000000000 + abs(xxhash64(id)) % 999999999999999), ' ', 'no'),
             array(' ', concat(w, w, w, w, w, '-', id % 90), ' ', 'no'), array(' ', h, ' ', 'no'),
             array(' token = "', concat('your_api_token_here_', id % 100), '"', 'no'),
             array(' password: ', concat('example-password-', id % 1000), ' ', 'no'),
             array(' secret = "', 'xxxxxxxxxxxx1234', '"', 'no'), array(' token: ', concat(w, w, w), ' ', 'no'),
+            array(' token_file = "', concat(w, '/', substr(w, 1, 4), '.json'), '"', 'no'),
+            array(' userPassword = ', concat('request.', w, '.get(', substr(w, 1, 3), ')'), ' ', 'no'),
+            array(' dbPassword: ', concat('${', upper(w), '_PASSWORD}'), ' ', 'no'),
+            array(' passwordField: "', concat('user-password-', w), '"', 'no'),
+            array(' max_tokens_key: ', concat(w, substr(w, 1, 4)), ' ', 'no'),
+            array(' API_TOKEN="', concat('replace-with-your-token-', id % 10), '"', 'no'),
             array(' src="', concat('/static/js/main-', substr(h, 1, 8), '/index'), '"', 'no'),
             array(' id ', concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 12)), ' ', 'no')
           )) AS (k, c) FROM made)
         SELECT CASE p WHEN 0 THEN 'tests/fixtures/keys' WHEN 1 THEN 'docs/setup' ELSE concat('src', id % 40) END AS path,
                concat(w, c[0]) AS before, c[1] AS value, concat(c[2], w) AS after, c[3] = 'yes' AND p > 1 AS is_secret
-        FROM cases WHERE id % 20 = k""")
+        FROM cases WHERE id % 31 = k""")

@@ -18,8 +18,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASSIGNED = r"""\b(?i:token|secret|password|passwd|pwd|api_?key|access_?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
-CANDIDATE = (ASSIGNED + r"""[^\s"',;<>]{8,}|"""
+# A name with such a word in it, as in DB_PASSWORD, clientSecret or secret_key. Forty and more letters and digits
+# right before "=" are a padded value, not a name.
+ASSIGNED = (r"""(?<![A-Za-z0-9+/_-])(?![A-Za-z0-9+/]{40,}=)[A-Za-z0-9+/_-]*"""
+            r"""(?i:token(?!i[sz])|secret(?!ar)|password|passwd|pwd|api[_-]?key|access[_-]?key)[A-Za-z0-9_-]{0,64}"""
+            r"""["']?\s{0,3}[=:]\s{0,3}["']?""")
+ASSIGNED_VALUE = r"""[^\s"',;<>]{8,}"""
+CANDIDATE = (ASSIGNED + ASSIGNED_VALUE + "|"
              r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 # Words that placeholders, file names and code identifiers are made of.
 DICTIONARY = ["access", "admin", "api", "app", "article", "asset", "build", "bundle", "cache", "change", "client",
@@ -29,7 +34,7 @@ DICTIONARY = ["access", "admin", "api", "app", "article", "asset", "build", "bun
               "script", "secret", "server", "session", "some", "static", "string", "style", "system", "table", "temp",
               "test", "the", "this", "token", "undefined", "update", "user", "value", "version", "xxxx", "your"]
 SAFE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|docs?|samples?|fixtures?|mocks?|vendor|lock)([/_.-]|$)"
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|bearer|auth)[^A-Za-z0-9]{0,12}$"
+SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|bearer|auth(?!or))[A-Za-z0-9_-]{0,64}[^A-Za-z0-9]{0,12}$"
 OTHER_WORDS = r"(?i)\b(commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|card|phone|order|invoice|id)[^A-Za-z0-9]{0,12}$"
 MASK = "[SECRET]"
 
@@ -45,6 +50,7 @@ def candidate_features(path: Column, before: Column, value: Column, after: Colum
         (runs - 1) / length,
         share(f"(?i){'|'.join(DICTIONARY)}"),
         share("[0-9]"),
+        share(r"[./(){}$\[\]]"),
         F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(32)),
         flag(path, SAFE_PATH),
         flag(before, SECRET_WORDS),
@@ -94,7 +100,7 @@ def scan_text(text: Column, path: Column, forest: list) -> Column:
     matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
 
     def measured(match: Column, k: Column) -> Column:
-        lead = F.regexp_extract(match, "^" + ASSIGNED, 0)
+        lead = F.regexp_extract(match, f"^({ASSIGNED}){ASSIGNED_VALUE}$", 1)
         value = F.substring(match, F.length(lead) + 1, F.length(match))
         near = F.concat(F.substring(pieces[k], -40, 40), lead)
         return F.struct(lead.alias("lead"), value.alias("value"),

@@ -227,6 +227,21 @@ def test_secrets(spark, docs, empty):
     assert len(spans) == 100 and all(many[r["start"]:][:3] == "Zq8" for r in spans[::2])
 
 
+def test_secrets_behind_longer_names(spark):
+    forest = secrets.train_secret_forest(findings.starter_findings(spark))
+    # Made-up credentials under prefixed, suffixed and camel-case names, then harmless values.
+    hidden = [('DB_PASSWORD="', "Tr0ub4dor&3", '"'), ("clientSecret: '", "uE7xkQz2LmN4vB", "'"), ("secret_key=", "Kq7ZpW2xVt5R", " "),
+              ('"adminPasswordOld": "', "horseBattery!", '"'), ("export SMTP_PASSWORD=", "Sommer#24XY", "\n")]
+    shown = [('token_file = "', "conf/names.json", '"'), ("tokenizer: ", "wordpieces", " "), ("the secretary: ", "Margarete", " "),
+             ("userPassword = ", "request.form.get(name)", " "), ("", "x" * 20 + "1pwdab=", " ")]
+    rows = [(k, f"Some text {a}{v}{z} and more", "src1") for k, (a, v, z) in enumerate(hidden + shown)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(frame, forest).collect()}
+    for k, (a, v, z) in enumerate(hidden):
+        assert masked[k] == f"Some text {a}{secrets.MASK}{z} and more"
+    assert all(masked[k] == rows[k][1] for k in range(len(hidden), len(rows) - 1))
+
+
 def test_secret_forest_on_held_out_findings(spark):
     labelled_rows = findings.starter_findings(spark).withColumn("n", __import__("pyspark").sql.functions.hash("value"))
     forest = secrets.train_secret_forest(labelled_rows.where("n % 3 <> 0"))
