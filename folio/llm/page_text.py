@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 PATH_SIZE, WORD_SIZE = 192, 32
 INPUTS = PATH_SIZE + WORD_SIZE + 2
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<(?P<skip>script|style|title|noscript|template|textarea|svg)\b.*?(?:</(?P=skip)\s*>|$)"""
+    r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
+    r"""|<(?P<skip>script|style|title|noscript|template|textarea|svg)(?=[\s/>]|$).*?(?:</(?P=skip)\s*>|$)"""
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -88,6 +88,13 @@ def test_blocks_of_untidy_markup():
     assert page_text.page_blocks("") == [] and page_text.page_blocks("2 < 3") == [(), "2 < 3"][:0] + [((), "2 < 3")]
 
 
+def test_tags_like_skipped_ones_do_not_hide_the_article():
+    article = "<article><p>The article.</p></article>"
+    for ahead in ("<svg class='a>b' width=\"9\"/>", "<svg/>", "<svg-icon></svg-icon>", "<template-card></template-card>", "<title-bar></title-bar>",
+                  "<svg><title>x</title><text>y</text></svg>", "<svg viewBox='0 0 1 1'><path d='M0'/>z</svg>", "<template><p>t</p></template>"):
+        assert [t for _, t in page_text.page_blocks(ahead + article)] == ["The article."], ahead
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     pages = [rng.random((n, page_text.INPUTS)).astype(np.float32) for n in (3, 5)]
