@@ -14,7 +14,8 @@ N_FINDINGS = 6000
 def starter_findings(spark: SparkSession) -> DataFrame:
     """``path, before, value, after, is_secret`` in the form in which reviewers label findings."""
     spark.range(N_FINDINGS).createOrReplaceTempView("finding_numbers")
-    # Columns: before, value, after, whether it is a secret; h, b: made-up hexadecimal and base64 digits.
+    # Columns: before, value, after, whether it is a secret; h, b: made-up hexadecimal and base64 digits. A simple
+    # password is doubtful: it counts as a secret, but not among tests and documentation.
     return spark.sql(r"""
         WITH made AS (
           SELECT id, sha1(string(id)) AS h, base64(unhex(sha2(string(id), 256))) AS b,
@@ -22,7 +23,8 @@ def starter_findings(spark: SparkSession) -> DataFrame:
           FROM finding_numbers),
         cases AS (
           SELECT id, p, w, posexplode(array(
-            array(' token = "', h, '"', 'yes'), array(' TOKEN = "', h, '"!!', 'yes'), array(' token = "', h, '"### ', 'yes'),
+            array(' token = "', h, '"', 'yes'), array(' TOKEN=', h, ' ', 'yes'),
+            array(' password = "', concat(w, 1000 + id % 9000), '"', 'doubtful'),
             array(' api_key: ', upper(substr(translate(b, '+/=', 'XYZ'), 1, 20)), ' ', 'yes'),
             array(' password = "', concat(substr(b, 1, 10 + id % 8), '7'), '"', 'yes'),
             array(' secret=', b, ' ', 'yes'), array(' Authorization: Bearer ', concat('eyJ0', b), ' ', 'yes'),
@@ -48,5 +50,8 @@ def starter_findings(spark: SparkSession) -> DataFrame:
             array(' id ', concat_ws('-', substr(h, 1, 8), substr(h, 9, 4), substr(h, 13, 4), substr(h, 17, 12)), ' ', 'no')
           )) AS (k, c) FROM made)
         SELECT CASE p WHEN 0 THEN 'tests/fixtures/keys' WHEN 1 THEN 'docs/setup' ELSE concat('src', id % 40) END AS path,
-               concat(w, c[0]) AS before, c[1] AS value, concat(c[2], w) AS after, c[3] = 'yes' AND p > 1 AS is_secret
+               concat(w, element_at(array('', ' ', '\n', '(', '{', '- ', ' export', '. '), 1 + pmod(hash(id, 'before'), 8)), c[0]) AS before,
+               c[1] AS value,
+               concat(c[2], element_at(array('', ' ', '\n', ')', '}', ';', ',', '. '), 1 + pmod(hash(id, 'after'), 8)), w) AS after,
+               c[3] = 'yes' OR (c[3] = 'doubtful' AND p > 1) AS is_secret
         FROM cases WHERE id % 31 = k""")

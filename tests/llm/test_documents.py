@@ -242,6 +242,17 @@ def test_secrets_behind_longer_names(spark):
     assert all(masked[k] == rows[k][1] for k in range(len(hidden), len(rows) - 1))
 
 
+def test_path_tips_only_doubtful_credentials(spark):
+    forest = secrets.train_secret_forest(findings.starter_findings(spark))
+    # Made-up credentials: three strong ones and a simple one.
+    strong = ['token = "da39a3ee5e6b4b0d3255bfef95601890afd80709"', "api_key: QK7AZ7ZLM2XVT5RPW3KD ", 'DB_PASSWORD="Tr0ub4dor&3"']
+    rows = [(k, text, source) for k, text in enumerate([*strong, 'password = "gabcdkl4821"'])
+            for source in ("src1", "docs/setup", "tests/fixtures/keys", "samples")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), forest).collect()
+    assert len(found) == len(rows)
+    assert all(r["is_secret"] == (r["doc_id"] < len(strong) or r["path"] == "src1") for r in found)
+
+
 def test_secret_forest_on_held_out_findings(spark):
     labelled_rows = findings.starter_findings(spark).withColumn("n", __import__("pyspark").sql.functions.hash("value"))
     forest = secrets.train_secret_forest(labelled_rows.where("n % 3 <> 0"))
