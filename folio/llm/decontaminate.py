@@ -15,6 +15,7 @@ lost. A retrieved item counts if its question and its answer both appear.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -86,10 +87,32 @@ class ItemIndex:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def build_index(items: list[tuple[int, str, str]], threshold: float = 0.6, block_items: int = 16) -> ItemIndex:
-    """Index (id, question, answer) rows; items without words can never be found and are left out."""
-    split = [(i, WORD.findall(q.lower()), WORD.findall(a.lower())) for i, q, a in items]
-    split = [(i, q, a) for i, q, a in split if q or a]
+@dataclass
+class ItemTotals:
+    """What the scores need to know of all items: their number, lengths in words, and how many have each term."""
+
+    items: int
+    mean_length: float
+    longest: int
+    with_term: Counter
+
+
+def split_items(items: list[tuple[int, str, str]]) -> list[tuple[int, list[str], list[str]]]:
+    """Words of (id, question, answer) rows; items without words can never be found and are left out."""
+    split = ((i, WORD.findall(q.lower()), WORD.findall(a.lower())) for i, q, a in items)
+    return [(i, q, a) for i, q, a in split if q or a]
+
+
+def item_totals(split: list[tuple[int, list[str], list[str]]]) -> ItemTotals:
+    """Totals over all items, whichever index they go to."""
+    lengths = [len(q) + len(a) for _, q, a in split]
+    return ItemTotals(len(split), sum(lengths) / max(1, len(split)), max(lengths, default=1),
+                      Counter(chain.from_iterable({*q, *a} for _, q, a in split)))
+
+
+def build_index(split: list[tuple[int, list[str], list[str]]], totals: ItemTotals, threshold: float = 0.6,
+                block_items: int = 16) -> ItemIndex:
+    """Index some of the items that ``totals`` covers, so that scores do not depend on which ones go together."""
     lengths = np.array([len(q) + len(a) for _, q, a in split], float)
     term: dict[str, int] = {}
     rows = []
@@ -98,9 +121,9 @@ def build_index(items: list[tuple[int, str, str]], threshold: float = 0.6, block
             rows.append((term.setdefault(word, len(term)), n))
     pairs, tf = np.unique(np.array(rows, np.int64).reshape(-1, 2), axis=0, return_counts=True)
     terms, item = pairs[:, 0], pairs[:, 1]
-    df = np.bincount(terms, minlength=len(term))
-    idf = np.log1p((len(split) - df + 0.5) / (df + 0.5))
-    norm = K1 * (1 - B + B * lengths / lengths.mean()) if len(split) else lengths
+    df = np.array([totals.with_term[word] for word in term], np.int64)
+    idf = np.log1p((totals.items - df + 0.5) / (df + 0.5))
+    norm = K1 * (1 - B + B * lengths / totals.mean_length) if len(split) else lengths
     weight = idf[terms] * tf * (K1 + 1) / (tf + norm[item])
     weight /= np.bincount(item, weight, len(split))[item]
     # Each item's most common terms, worth a third of the threshold at most,
@@ -115,7 +138,7 @@ def build_index(items: list[tuple[int, str, str]], threshold: float = 0.6, block
     np.maximum.at(best, (terms, item // block_items), weight)
     return ItemIndex(term, [i for i, _, _ in split], [(shingles(q), shingles(a)) for _, q, a in split],
                      np.searchsorted(terms, np.arange(len(term) + 1)), item, weight, telling, best, block_items,
-                     int(lengths.max(initial=1)), threshold)
+                     totals.longest, threshold)
 
 
 def find_items(texts: list[str], index: ItemIndex, overlap: float = 0.8) -> list[list[dict]]:
@@ -165,16 +188,15 @@ def find_test_items(docs: DataFrame, items: DataFrame, items_per_index: int = 20
 
     The item table is the query set. It is indexed in lots of
     ``items_per_index``, which bounds what each task holds; every lot is
-    searched in all documents. Items and documents with NULL text have no
+    searched in all documents, with scores from totals over all items. Items and documents with NULL text have no
     words and match nothing; an existing column ``test_items`` is replaced.
     """
     rows = items.select("item_id", "text").where("text IS NOT NULL").distinct().orderBy("item_id", "text").toPandas()
-    lots = [rows[k:k + items_per_index] for k in range(0, len(rows), items_per_index)]
+    split = split_items([(None if pd.isna(i) else int(i), *question_and_answer(t)) for i, t in zip(rows["item_id"], rows["text"])])
+    totals = item_totals(split)
     out = docs.drop("test_items").withColumn("test_items", F.array().cast(MATCH_SQL))
-    for lot in lots:
-        index = build_index([(None if pd.isna(i) else int(i), *question_and_answer(t))
-                             for i, t in zip(lot["item_id"], lot["text"])])
-        out = out.mapInArrow(_searcher(index), out.schema)
+    for first in range(0, len(split), items_per_index):
+        out = out.mapInArrow(_searcher(build_index(split[first:first + items_per_index], totals)), out.schema)
     return out
 
 

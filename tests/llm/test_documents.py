@@ -211,6 +211,17 @@ def test_benchmark_items(spark, docs, empty):
     assert decontaminate.without_test_items(docs, bench.where("false")).count() == len(ROWS)
 
 
+def test_item_scores_do_not_depend_on_the_lot(spark):
+    rng = np.random.default_rng(8)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmn"]
+    items = [(k, " ".join(rng.choice(words[k // 10:k // 10 + 40], 30 + k))) for k in range(40)]
+    texts = spark.createDataFrame([(k, t.split(" ", 4)[4]) for k, t in items], "doc_id long, text string")  # lacks four words
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = ({(r["doc_id"], r["item_id"], round(r["score"], 9)) for r in decontaminate.find_test_items(
+        texts, bench, items_per_index=n).selectExpr("doc_id", "inline(test_items)").collect()} for n in (2048, 10))
+    assert whole == parts and len(whole) >= 30 and min(s for _, _, s in whole) < 1
+
+
 def test_secrets(spark, docs, empty):
     forest = secrets.train_secret_forest(findings.starter_findings(spark))
     found = secrets.find_secrets(docs, forest).where("is_secret").collect()
