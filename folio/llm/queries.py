@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import (decontaminate, findings, packing, page_text, quality_pairs, quality_rules, secrets, simhash,
-                       token_files, warc)
+from folio.llm import (decontaminate, findings, packing, page_text, quality_pairs, quality_rules, repeated_passages,
+                       secrets, simhash, token_files, warc)
 from folio.session import fresh_dir
 
 WORD_TOKENIZER, WORD_END = "word_bpe_49k.json", 1
@@ -90,3 +90,9 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     trees = quality_rules.fit_quality_trees(docs, _table(spark, base_dir, "labels"))
     return quality_rules.apply_quality_rules(docs, trees).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words left of every document, and their digest, once passages of 35 words that occur elsewhere are gone."""
+    left = repeated_passages.remove_repeated(_table(spark, base_dir, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
