@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from folio.llm.storage import stored
 # Letters are A-Z, a-z and U+00C0 to U+00FF. Only A-Z are lower-cased.
 OTHER = re.compile("[^\x00-\x7fÀ-ÿ]+")
 FOLD = bytes(c if c > 127 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
-MAX_HELD = 400_000
+MAX_HELD = 200_000
 SHORT = 3  # prefixes with fewer letters are numbered by their letters
 
 
@@ -86,40 +87,73 @@ def _numbered(words: DataFrame, column: str, nodes: str) -> DataFrame:
             .mapInArrow(number, f"{fields}, {nodes} array<long>"))
 
 
-def neighbour_groups(words: DataFrame) -> DataFrame:
-    """``members``: arrays of words ``(id, n, place)`` that meet in one pair of trie nodes.
+def _keys(words: DataFrame) -> DataFrame:
+    """``p, s, id, weight``: every pair of trie nodes that a word has, once with and once without a letter between.
 
-    ``place`` is 2 for the word that is cut without a gap, of which there is one
-    at most, and else 1 or 0: a letter that repeats the one before it is 0,
-    because leaving out either gives the same word. Two members other than that
-    pair differ by one letter, and every pair of neighbours meets just once.
-    A group has at most one member for each letter, and one more.
+    ``weight`` is four times the word's count plus 2 for a cut without a gap,
+    and else 1 or 0: a letter that repeats the one before it has 0, because
+    leaving out either gives the same word.
     """
-    p, s, size = F.col("prefixes"), F.col("suffixes"), F.length("word")
-    place = lambda k: F.when((k > 0) & (F.substring(F.col("word"), k, F.lit(1)) == F.substring(F.col("word"), k + 1, F.lit(1))), 0)
-    skipped = F.transform(F.sequence(F.lit(0), size - 1), lambda k: F.struct(
-        F.get(p, k).alias("p"), F.get(s, size - k - 1).alias("s"), place(k).otherwise(1).cast("byte").alias("place")))
-    cut = F.transform(F.sequence(F.lit(0), size), lambda k: F.struct(
-        F.get(p, k).alias("p"), F.get(s, size - k).alias("s"), F.lit(2).cast("byte").alias("place")))
-    return (words.select("id", "n", F.explode(F.concat(skipped, cut)).alias("k")).groupBy("k.p", "k.s")
-            .agg(F.collect_list(F.struct("id", "n", "k.place")).alias("members")).where(F.size("members") > 1)
-            .select("members"))
+    def pairs(batches):
+        for batch in batches:
+            text = "".join(batch.column("word").to_pylist())
+            letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            p, s = (batch.column(c).flatten().to_numpy() for c in ("prefixes", "suffixes"))
+            sizes = np.diff(batch.column("prefixes").offsets.to_numpy())  # one more than the letters
+            word = np.repeat(np.arange(len(sizes)), sizes)
+            first = np.cumsum(sizes) - sizes
+            at = np.arange(len(p))
+            back = first[word] + sizes[word] - 1 - (at - first[word])  # the suffix that starts where the prefix ends
+            ids, n = (batch.column(c).to_numpy()[word] for c in ("id", "n"))
+            gap = back > first[word]  # a letter follows
+            repeats = np.zeros(len(p), bool)
+            repeats[gap] = np.append(False, letters[1:] == letters[:-1]) & (at > first[word])[gap]
+            columns = [(p, s[back], ids, 4 * n + 2), (p[gap], s[back[gap] - 1], ids[gap], 4 * n[gap] + ~repeats[gap])]
+            for part in columns:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in part], ["p", "s", "id", "weight"])
+
+    return words.select("id", "n", "word", "prefixes", "suffixes").mapInArrow(pairs, "p long, s long, id long, weight long")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """``id, n_near, best``: neighbours of each word that has any, and the most frequent of them.
 
-    ``best`` is ``(-n, id)``; it is NULL where no neighbour is more frequent than the word.
+    Words that meet in one pair of trie nodes differ by one letter, except for
+    a second way to leave out a repeated letter, which does not count; so every
+    two neighbours meet just once. At most one word for each letter meets in a
+    pair, and one more. ``best`` is ``(-n, id)``; it is NULL where no neighbour is
+    more frequent than the word.
     """
-    members = F.col("members")
-    count = lambda place: F.size(F.filter(members, lambda m: m["place"] == place))
-    groups = neighbour_groups(words).select(
-        "members", count(2).alias("cut"), count(1).alias("first"), (F.size("members") - count(2)).alias("gaps"),
-        F.array_min(F.transform(members, lambda m: F.struct((-m["n"]).alias("n"), m["id"].alias("id")))).alias("top"))
-    near = (F.when(F.col("m.place") == 2, F.col("first"))
-            .otherwise(F.col("gaps") - 1 + F.when(F.col("m.place") == 1, F.col("cut")).otherwise(0)))
-    return (groups.select(F.explode("members").alias("m"), "cut", "first", "gaps", "top")
-            .groupBy("m.id").agg(F.sum(near).alias("n_near"), F.min(F.when(-F.col("top.n") > F.col("m.n"), F.col("top"))).alias("best")))
+    def meet(batches):
+        held = np.zeros((0, 4), np.int64)
+
+        def groups(rows):
+            """Results of whole groups in ``rows``, sorted by pair."""
+            new = np.append(True, (np.diff(rows[:, 0]) != 0) | (np.diff(rows[:, 1]) != 0))
+            starts = np.flatnonzero(new)
+            group = np.cumsum(new) - 1
+            total = lambda x: np.add.reduceat(x.astype(np.int64), starts)[group]
+            place, n = rows[:, 3] & 3, rows[:, 3] >> 2
+            near = np.where(place == 2, total(place == 1), total(place < 2) - 1 + (place == 1) * total(place == 2))
+            best = np.lexsort((rows[:, 2], -n, group))[starts][group]
+            some = (np.diff(np.append(starts, len(rows))) > 1)[group]
+            return pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (rows[:, 2], near, n, -n[best], rows[best, 2])],
+                                              ["id", "near", "n", "top_n", "top_id"])
+
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns], 1)])
+            last = np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(1))
+            cut = int(last[-1]) + 1 if len(last) else 0  # the last pair may go on in the next batch
+            held = rows[cut:]
+            if cut:
+                yield groups(rows[:cut])
+        if len(held):
+            yield groups(held)
+
+    met = (_keys(words).repartition("p", "s").sortWithinPartitions("p", "s")
+           .mapInArrow(meet, "id long, near long, n long, top_n long, top_id long"))
+    top = F.when(-F.col("top_n") > F.col("n"), F.struct(F.col("top_n").alias("n"), F.col("top_id").alias("id")))
+    return met.groupBy("id").agg(F.sum("near").alias("n_near"), F.min(top).alias("best"))
 
 
 def _last_forms(links: DataFrame, links_in_row: int) -> DataFrame:
