@@ -52,6 +52,25 @@ def latest_answers(answers: DataFrame) -> DataFrame:
         "best.response", "attempts", "failures")
 
 
+def counting_answers(answers: DataFrame) -> DataFrame:
+    """``document_id, file_md5, answer_id``: which answer counts for each version, without its contents."""
+    return (answers.where("error IS NULL").groupBy("document_id", "file_md5")
+            .agg(F.max(F.struct("answered_at", "answer_id")).alias("_last"))
+            .select("document_id", "file_md5", "_last.answer_id"))
+
+
+def changed_answers(docs: DataFrame, enriched: DataFrame, answers: DataFrame) -> DataFrame:
+    """``document_id`` of each document whose counting answer is not the one in the stored ``enriched`` rows.
+
+    ``docs`` needs ``document_id, file_md5, has_text``. Late answers, later
+    retries and answers that went away all count.
+    """
+    now = docs.where("has_text").select("document_id", "file_md5").join(counting_answers(answers), ["document_id", "file_md5"])
+    both = now.select("document_id", "answer_id").join(
+        enriched.select("document_id", F.col("answer_id").alias("_stored")), "document_id", "full")
+    return both.where(~F.col("answer_id").eqNullSafe(F.col("_stored"))).select("document_id")
+
+
 def answer_validation(answers: DataFrame) -> DataFrame:
     """Problem records: failed calls, repeated records, unparseable bodies, missing labels."""
     d = distinct_answers(answers)

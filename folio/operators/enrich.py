@@ -37,6 +37,7 @@ def _answer_side(answer_rows: DataFrame) -> DataFrame:
     a = answer_rows.select(
         F.col("document_id").alias("a_document_id"), F.col("file_md5").alias("a_file_md5"),
         F.col("labels").alias("a_labels"), F.col("response").alias("a_response"),
+        (F.col("answer_id") if "answer_id" in answer_rows.columns else F.lit(None).cast("bigint")).alias("a_answer_id"),
         F.lit(True).alias("answered"))
     return fields.with_typed_answers(a, "a_response", "a_").drop("a_response")
 
@@ -61,6 +62,7 @@ def enriched_table(docs: DataFrame, answer_rows: DataFrame) -> DataFrame:
         F.col("upload_date").alias("enriched_at"),
         F.struct(F.col("a_raw").alias("response")).alias("enrichment_details"),
         F.col("a_labels").alias("labels"),
+        F.col("a_answer_id").alias("answer_id"),
     )
 
 

@@ -20,9 +20,10 @@ from folio.operators import (audits, billing, enrich, extract, files, labels, mu
                              search, text, training)
 from folio.functions import paths
 from folio.functions import sql as sqlfn
-from folio.plans import metrics, refresh, reports
+from folio.plans import metrics, refresh, reports, update
 from folio.session import fresh_dir, path_exists
 from folio.sources.folder import changed_files, folder_files, read_files
+from folio.sources.stored import StoredTables
 from folio.sources.tables import Tables
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -469,6 +470,26 @@ def incremental_refresh(spark, base_dir, cutoff: str = "2026-01-01 00:00:00", ou
     return report
 
 
+def update_stored_tables(spark, base_dir, cutoff: str = "2025-10-01 00:00:00", out_dir: str | None = None):
+    """Store the five tables as of ``cutoff``, update them in place with everything later, and report the changes."""
+    t = Tables(spark, base_dir)
+    root, cut = out_dir or fresh_dir(spark, "document-tables"), F.lit(cutoff).cast("timestamp_ntz")
+    update.update_tables(spark, root, t.stage_files.where(F.col("listed_at") <= cut),
+                         t.model_answers.where(F.col("answered_at") <= cut), t.glossary)
+    return update.update_tables(spark, root, t.stage_files, t.model_answers, t.glossary)
+
+
+def late_answer_refresh(spark, base_dir, cutoff: str = "2025-10-01 00:00:00", out_dir: str | None = None):
+    """Store the tables with the answers given by ``cutoff``, bring in the later ones, and return what they changed."""
+    t = Tables(spark, base_dir)
+    root = out_dir or fresh_dir(spark, "document-tables")
+    early = t.model_answers.where(F.col("answered_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    update.update_tables(spark, root, t.stage_files, early, t.glossary)
+    before = StoredTables(spark, root)
+    update.update_tables(spark, root, t.stage_files, t.model_answers, t.glossary)
+    return update.answer_effects(before, StoredTables(spark, root))
+
+
 def train_type_classifier(spark, base_dir, model_dir: str | None = None):
     """Train on reviewer labels (held-out ids excluded), save the model, predict every document with text.
 

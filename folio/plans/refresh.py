@@ -4,7 +4,8 @@ and expose them (plus the metrics view) to SQL.
 A full run parses every catalogued document once and stores the result;
 the other four tables are derived from that stored table, so the costly
 parse is never recomputed by its readers.  An incremental run recomputes
-only paths whose latest listing changed (size, modified time or checksum),
+only paths whose latest listing changed (size, modified time or checksum) and,
+from their stored text, documents whose counting answer changed. It
 removes their old derived rows first (so a path whose new version has no
 text leaves ``translated`` and ``enriched``), and writes the refreshed
 tables to a new location without touching its input.
@@ -117,13 +118,25 @@ def incremental_refresh(spark: SparkSession, previous: dict[str, str], delta_lis
     # The changed files are parsed once; all five tables start from the stored result.
     parse.parsed_table(parse.documents(delta_rows)).write.mode("errorifexists").parquet(f"{out_dir}/_changed_parsed")
     parsed = spark.read.parquet(f"{out_dir}/_changed_parsed")
-    answers = ans.latest_answers(answer_log.join(gone, "document_id", "left_semi"))
-    fresh = {"parsed": parsed, **derive_tables(parse.documents_from_parsed_table(parsed), answers,
-                                               text.glossary_translator(glossary), include_parsed=False)}
+    # Unchanged files with another answer than before are enriched again, from their stored text.
+    same_files = prev["parsed"].join(gone, "document_id", "left_anti").select(*prev["parsed"].columns)
+    late = ans.changed_answers(same_files, prev["enriched"].join(gone, "document_id", "left_anti"), answer_log)
+    late.write.mode("errorifexists").parquet(f"{out_dir}/_answered")
+    late = spark.read.parquet(f"{out_dir}/_answered")
+    translator = text.glossary_translator(glossary)
+    redo = gone.unionByName(late)
+    answers = ans.latest_answers(answer_log.join(redo, "document_id", "left_semi"))
+    fresh = {"parsed": parsed, **derive_tables(parse.documents_from_parsed_table(parsed), answers, translator,
+                                               include_parsed=False)}
+    again = derive_tables(parse.documents_from_parsed_table(same_files.join(late, "document_id", "left_semi")), answers,
+                          translator, include_parsed=False)
     refreshed = {}
     for name in TABLES:
-        kept = prev[name].join(gone, "document_id", "left_anti").select(*prev[name].columns)
+        answered = name in ("enriched", "insights")
+        kept = prev[name].join(redo if answered else gone, "document_id", "left_anti").select(*prev[name].columns)
         refreshed[name] = kept.unionByName(fresh[name].select(*prev[name].columns))
+        if answered:
+            refreshed[name] = refreshed[name].unionByName(again[name].select(*prev[name].columns))
     paths = write_tables(refreshed, out_dir)
     after = spark.read.parquet(paths["catalog"]).select("file_path", "document_id")
     flags = after.join(changed.select(F.col("relative_path").alias("file_path"), F.lit(True).alias("_c")),
