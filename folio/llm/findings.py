@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-N_FINDINGS = 6000
+N_FINDINGS = 8000
 
 
 def starter_findings(spark: SparkSession) -> DataFrame:
@@ -34,6 +34,14 @@ def starter_findings(spark: SparkSession) -> DataFrame:
             array(' "adminPassword": "', concat(w, initcap(substr(w, 1, 4)), '!'), '"', 'yes'),
             array(' clientSecret: ''', substr(translate(b, '+/=', 'XYZ'), 3, 12 + id % 20), '''', 'yes'),
             array(' secret_key=', substr(translate(b, '+/=', 'XYZ'), 5, 10 + id % 20), ' ', 'yes'),
+            array(' ', concat('ghp_', substr(translate(b, '+/=', 'XYZ'), 1, 36)), ' ', 'yes'),
+            array(concat(' url: postgres://', w, ':'), concat(w, id % 1000), '@db', 'doubtful'),
+            array(' mysql://root:', concat(substr(b, 1, 8), '!'), '@', 'yes'),
+            array(' Authorization: Bearer ', translate(substr(b, 1, 30), '0123456789+/=', 'abcdefghijklm'), ' ', 'yes'),
+            array(' -----BEGIN RSA PRIVATE KEY-----', concat('\n', b, '\n', reverse(b), '\n'), '-----END', 'yes'),
+            array(' password = "', concat(substr(b, 1, 6), ',', w), '"', 'yes'),
+            array(' http://localhost:', concat(w, 8000 + id % 1000), '@', 'no'), array(' ftp://user:', '${PASSWORD}', '@', 'no'),
+            array(' bearer ', concat('authentication-', w), ' ', 'no'),
             array(' commit ', h, ' ', 'no'), array(' sha256: ', h, ' ', 'no'), array(' etag "', substr(h, 1, 32), '"', 'no'),
             array(' ', string(4000000000000000 + abs(xxhash64(id)) % 999999999999999), ' ', 'no'),
             array(' ', concat(w, w, w, w, w, '-', id % 90), ' ', 'no'), array(' ', h, ' ', 'no'),
@@ -54,4 +62,4 @@ def starter_findings(spark: SparkSession) -> DataFrame:
                c[1] AS value,
                concat(c[2], element_at(array('', ' ', '\n', ')', '}', ';', ',', '. '), 1 + pmod(hash(id, 'after'), 8)), w) AS after,
                c[3] = 'yes' OR (c[3] = 'doubtful' AND p > 1) AS is_secret
-        FROM cases WHERE id % 31 = k""")
+        FROM cases WHERE id % 40 = k""")

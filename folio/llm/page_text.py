@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 PATH_SIZE, WORD_SIZE = 192, 32
 INPUTS = PATH_SIZE + WORD_SIZE + 2
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
-    r"""|<(?P<skip>script|style|title|noscript|template|textarea|svg)(?=[\s/>]|$).*?(?:</(?P=skip)\s*>|$)"""
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
-    re.S | re.I)
+# Where markup starts: a comment, a tag or an instruction. Any other "<" is text.
+START = re.compile(r"<(?:(?P<comment>!--)|(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)|[!?/])")
+# The rest of a tag. Quotes count only right after "="; the possessive forms never go back.
+ATTRIBUTES = re.compile(r"""(?>[^>=]++|=\s*+(?>"[^"]*"|'[^']*')?)*+>""")
+COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
+# Elements whose content is no text of the page.
+SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style title noscript template textarea svg".split()}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption
@@ -63,12 +65,31 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if text:
             blocks.append((tuple(name for _, names in stack for name in names), text))
 
-    for mark in MARKUP.finditer(page):
+    quotes = True
+    while mark := START.search(page, at):
         pending.append(page[at:mark.start()])
-        at = mark.end()
+        if mark["comment"]:
+            end = COMMENT_END.search(page, mark.end())
+            at = end.end() if end else len(page)
+            continue
+        rest = ATTRIBUTES.match(page, mark.end()) if quotes else None
+        if rest:
+            at = rest.end()
+        else:
+            # Every later ">" is inside quotes, which cannot be meant: from here on, quotes do not count.
+            quotes, at = False, page.find(">", mark.end()) + 1
+            if not at:
+                pending.append(page[mark.start():])
+                at = len(page)
+                break
         if not mark["tag"]:
             continue
-        tag = mark["tag"].lower()
+        tag, attributes = mark["tag"].lower(), page[mark.end():at - 1]
+        if tag in SKIPPED:
+            if not mark["end"] and not (tag == "svg" and attributes.endswith("/")):
+                end = SKIPPED[tag].search(page, at)
+                at = end.end() if end else len(page)
+            continue
         if tag in BLOCKS:
             finish()
         elif tag == "br":
@@ -86,7 +107,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 if stack[k][0] in BLOCKS:
                     break
             if tag in BLOCKS:
-                values = " ".join("".join(v) for v in NAMES.findall(mark["attributes"]))
+                values = " ".join("".join(v) for v in NAMES.findall(attributes))
                 stack.append((tag, (tag, *(n.lower() for n in NAME_PARTS.findall(values)))))
     pending.append(page[at:])
     finish()
@@ -261,11 +282,23 @@ def training_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[tupl
     return blocks, labels
 
 
-def train_labeller(pages: DataFrame, max_pages: int = 200, n_layouts: int = 2500, seed: int = 3) -> BlockLabeller:
-    """Train on ``n_layouts`` composed pages filled with texts of at most ``max_pages`` real ones."""
-    sample = (pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
-              .select(F.substring("html", 1, 100_000).alias("html")).collect())
-    texts = sorted({text for row in sample for _, text in page_blocks(row["html"])}) or ["text"]
+def train_labeller(pages: DataFrame, max_pages: int = 200, max_blocks: int = 50, max_chars: int = 2000,
+                   n_layouts: int = 2500, seed: int = 3) -> BlockLabeller:
+    """Train on ``n_layouts`` composed pages, filled with texts of real ones.
+
+    The texts are at most ``max_blocks`` blocks of up to ``max_chars`` characters,
+    from anywhere in each of ``max_pages`` pages; both choices go by hash.
+    """
+    chosen = pages.where("html IS NOT NULL AND page_id IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+
+    def sample(batches):
+        for batch in batches:
+            for page in batch.column("html"):
+                texts = {t for _, t in page_blocks(page.as_py()) if len(t) <= max_chars}
+                yield pa.RecordBatch.from_arrays([pa.array(sorted(texts, key=lambda t: (crc32(t.encode()), t))[:max_blocks], pa.string())], ["text"])
+
+    found = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html").where("html IS NOT NULL").mapInArrow(sample, "text string")
+    texts = sorted({row["text"] for row in found.collect()}) or ["text"]
     rng = np.random.default_rng(seed)
     made = [training_page(rng, texts) for _ in range(n_layouts)]
     labeller = BlockLabeller(seed=seed)

@@ -12,6 +12,7 @@ functions only.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -23,8 +24,14 @@ from pyspark.sql import functions as F
 ASSIGNED = (r"""(?<![A-Za-z0-9+/_-])(?![A-Za-z0-9+/]{40,}=)[A-Za-z0-9+/_-]*"""
             r"""(?i:token(?!i[sz])|secret(?!ar)|password|passwd|pwd|api[_-]?key|access[_-]?key)[A-Za-z0-9_-]{0,64}"""
             r"""["']?\s{0,3}[=:]\s{0,3}["']?""")
-ASSIGNED_VALUE = r"""[^\s"',;<>]{8,}"""
-CANDIDATE = (ASSIGNED + ASSIGNED_VALUE + "|"
+# What else announces a credential: a user name in an address, an authorization header, the first line of a private key.
+LEAD = (f"(?:{ASSIGNED}"
+        r"""|(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{0,20}://[^\s:/@"']{0,64}:(?=[^\s/@"']{4,256}(?:@|$))"""
+        r"""|\b(?i:bearer)\s{1,3}(?=[A-Za-z0-9._~+/=-]{16})"""
+        r"""|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)""")
+VALUE = (r"""(?:(?<=-----)[A-Za-z0-9+/=\s]{16,}|(?<=:)[^\s/@"']{4,256}(?=@|$)|(?<=")[^"\s]{8,}(?="|$)|(?<=')[^'\s]{8,}(?='|$)"""
+         r"""|[^\s"',;<>]{8,})""")
+CANDIDATE = (LEAD + VALUE + "|"
              r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 # Words that placeholders, file names and code identifiers are made of.
 DICTIONARY = ["access", "admin", "api", "app", "article", "asset", "build", "bundle", "cache", "change", "client",
@@ -34,7 +41,9 @@ DICTIONARY = ["access", "admin", "api", "app", "article", "asset", "build", "bun
               "script", "secret", "server", "session", "some", "static", "string", "style", "system", "table", "temp",
               "test", "the", "this", "token", "undefined", "update", "user", "value", "version", "xxxx", "your"]
 SAFE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|docs?|samples?|fixtures?|mocks?|vendor|lock)([/_.-]|$)"
-SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|bearer|auth(?!or))[A-Za-z0-9_-]{0,64}[^A-Za-z0-9]{0,12}$"
+# Beginnings that services give their keys.
+KEY_PREFIX = r"^(gh[a-z]_|github_pat_|glpat-|sk[-_]|pk_live_|AKIA|ASIA|AIza|xox[a-z]-|npm_|hf_|eyJ)"
+SECRET_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|bearer|private.key|auth(?!or))[A-Za-z0-9_-]{0,64}[^A-Za-z0-9]{0,12}$"
 OTHER_WORDS = r"(?i)\b(commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|card|phone|order|invoice|id)[^A-Za-z0-9]{0,12}$"
 MASK = "[SECRET]"
 
@@ -56,6 +65,8 @@ def candidate_features(path: Column, before: Column, value: Column, after: Colum
         flag(before, SECRET_WORDS),
         flag(before, OTHER_WORDS),
         flag(after, "^[\"']"),
+        flag(value, KEY_PREFIX),
+        flag(before, r"://[^\s:/@]*:$"),
     )])
 
 
@@ -96,21 +107,42 @@ def scan_text(text: Column, path: Column, forest: list) -> Column:
     ``found`` has for each candidate what precedes its value in the match, the
     value and the share of trees that call it a secret.
     """
-    pieces = F.split(text, CANDIDATE, -1)
-    matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-
-    def measured(match: Column, k: Column) -> Column:
-        lead = F.regexp_extract(match, f"^({ASSIGNED}){ASSIGNED_VALUE}$", 1)
-        value = F.substring(match, F.length(lead) + 1, F.length(match))
-        near = F.concat(F.substring(pieces[k], -40, 40), lead)
+    def measured(c: Column) -> Column:
+        lead = F.regexp_extract(c["match"], f"^({LEAD}){VALUE}$", 1)
+        value = F.substring(c["match"], F.length(lead) + 1, F.length(c["match"]))
+        near = F.concat(F.substring(c["before"], -40, 40), lead)
         return F.struct(lead.alias("lead"), value.alias("value"),
-                        candidate_features(path, near, value, F.substring(pieces[k + 1], 1, 20)).alias("features"))
+                        candidate_features(path, near, value, F.substring(c["after"], 1, 20)).alias("features"))
 
     def judged(c: Column) -> Column:
         votes = sum((_vote(tree, c["features"]) for tree in forest), F.lit(0.0))
         return F.struct(c["lead"].alias("lead"), c["value"].alias("value"), (votes / len(forest)).alias("score"))
 
-    return F.struct(pieces.alias("pieces"), F.transform(F.transform(matches, measured), judged).alias("found"))
+    def scanned(pieces: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+        beside = F.arrays_zip(matches.alias("match"), F.slice(pieces, 1, F.size(pieces) - 1).alias("before"),
+                              F.slice(pieces, 2, F.size(pieces)).alias("after"))
+        return F.struct(pieces.alias("pieces"), F.transform(F.transform(beside, measured), judged).alias("found"))
+
+    return _once(F.split(text, CANDIDATE, -1), scanned)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and in whatever function ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_totals(steps: Column, block: int = 256) -> Column:
+    """The sum of ``gap + size`` before each of ``steps`` plus its own gap: in blocks, so that long arrays take linear time."""
+    def within(part: Column) -> Column:
+        return F.aggregate(part, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), lambda acc, s: F.struct(
+            (acc["at"] + s["gap"] + s["size"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"] + s["gap"])).alias("starts")))
+
+    blocks = _once(steps, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / block).cast("int")), lambda k: within(F.slice(all_, k * block + 1, F.lit(block)))))
+    before = lambda parts: F.aggregate(parts, F.array(F.lit(0)), lambda acc, p: F.concat(acc, F.array(F.element_at(acc, -1) + p["at"])))
+    return _once(blocks, lambda parts: F.flatten(F.zip_with(parts, F.slice(before(parts), 1, F.size(parts)), lambda part, at: F.transform(
+        part["starts"], lambda start: start + at))))
 
 
 def find_secrets(docs: DataFrame, forest: list, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -127,10 +159,7 @@ def find_secrets(docs: DataFrame, forest: list, path: str = "source", threshold:
     # Where each match starts: the lengths of all pieces and matches before it.
     steps = F.zip_with(F.slice("scan.pieces", 1, F.size("scan.found")), "scan.found",
                        lambda piece, f: F.struct(F.length(piece).alias("gap"), size(f).alias("size")))
-    starts = F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
-                         lambda acc, s: F.struct((acc["at"] + s["gap"] + s["size"]).alias("at"),
-                                                 F.concat(acc["starts"], F.array(acc["at"] + s["gap"])).alias("starts")),
-                         lambda acc: acc["starts"])
+    starts = _running_totals(steps)
     rows = scanned.select("doc_id", "path", F.explode(F.arrays_zip(F.col("scan.found").alias("f"), starts.alias("s"))).alias("c"))
     return rows.select("doc_id", "path", (F.col("c.s") + F.length("c.f.lead")).cast("long").alias("start"),
                        F.length("c.f.value").cast("long").alias("length"), F.sha2("c.f.value", 256).alias("value_sha256"),
