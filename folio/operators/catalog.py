@@ -10,10 +10,12 @@ to one row per input partition before it moves.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions import paths
+from folio.session import fresh_dir
 
 STAGE_NAME = "document_stage"
 
@@ -41,6 +43,34 @@ def latest_per_path(listing: DataFrame, value_cols: list[str | Column]) -> DataF
     return latest.select("relative_path", "v.*")
 
 
+def current_rows(listing: DataFrame, max_superseded: int = 2_000_000) -> DataFrame | None:
+    """The latest row of each path where it lies, so that file contents need no sort and no shuffle.
+
+    Two narrow columns tell which rows a later or equal one supersedes. Up to
+    ``max_superseded`` of them (16 bytes each) are sent to all tasks and left out
+    of the listing. Returns None if there are more, if the rows do not come
+    straight from files, or if they lie in fewer pieces than there are cores, so
+    that a shuffle pays by spreading the work; use :func:`latest_per_path` then.
+    """
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        rows = listing.select("relative_path", "listed_at", *place)
+        placed = listing.select("*", *place)
+    except AnalysisException:
+        return None
+    if rows.select(F.spark_partition_id()).distinct().count() < listing.sparkSession.sparkContext.defaultParallelism:
+        return None
+    last = (rows.groupBy("relative_path").agg(F.max(F.struct("listed_at", "_file", "_row")).alias("_last"), F.count("*").alias("_n"))
+            .where("_n > 1"))
+    path = fresh_dir(listing.sparkSession, "superseded")
+    (rows.join(last, "relative_path").where("NOT (_file = _last._file AND _row = _last._row)").select("_file", "_row")
+     .write.parquet(path))
+    superseded = listing.sparkSession.read.schema("_file long, _row long").parquet(path)
+    if superseded.count() > max_superseded:
+        return None
+    return placed.join(F.broadcast(superseded), ["_file", "_row"], "left_anti").drop("_file", "_row")
+
+
 def catalog_from_latest(latest: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Catalog rows from per-path latest listings (relative_path, size, last_modified, md5, listed_at)."""
     p = F.col("relative_path")

@@ -1,9 +1,9 @@
 """Text extraction: the whole text and page count of every catalogued document.
 
-Documents are UTF-8 text with pages separated by form feeds.  Decoding runs
-on every listing row *before* the per-path reduction, so only text (or, for
-jobs that need no text, two small columns) crosses the shuffle and raw bytes
-never do.  A document that cannot be decoded fails only its own row: it gets
+Documents are UTF-8 text with pages separated by form feeds.  Jobs that need
+text leave superseded versions out first, so texts are decoded where they lie.
+Other jobs, and listings with very many overwrites, decode every row *before*
+the per-path reduction, so raw bytes never cross the shuffle.  A document that cannot be decoded fails only its own row: it gets
 NULL text and a ``parse_error``.
 
 ``decode`` is the pluggable part: pass a function of the ``content`` column
@@ -53,7 +53,9 @@ def documents(listing: DataFrame, with_text: bool = True,
     ``derived`` names values to compute from the text before that, such as a
     number printed in it. ``with_pages=False`` leaves the pages uncounted (NULL).
     """
-    decoded = cat.pdf_rows(listing).withColumn("_p", decode(F.col("content")))
+    rows = cat.pdf_rows(listing)
+    current = cat.current_rows(rows) if with_text else None
+    decoded = (rows if current is None else current).withColumn("_p", decode(F.col("content")))
     found = F.col("_p.text")
     carried = {"parse_error": F.col("_p.parse_error")}
     if with_pages:
@@ -61,7 +63,11 @@ def documents(listing: DataFrame, with_text: bool = True,
     if with_text:
         carried["text"] = found
     carried.update({name: compute(found) for name, compute in (derived or {}).items()})
-    latest = cat.latest_per_path(decoded, cat.LISTING_VALUES + [c.alias(name) for name, c in carried.items()])
+    values = [c.alias(name) for name, c in carried.items()]
+    if current is None:
+        latest = cat.latest_per_path(decoded, cat.LISTING_VALUES + values)
+    else:
+        latest = decoded.select("relative_path", "listed_at", *cat.LISTING_VALUES, *values)
     out = cat.catalog_from_latest(latest, extra=list(carried))
     if not with_pages:
         out = out.withColumn("page_count", F.lit(None).cast("bigint"))
