@@ -237,8 +237,23 @@ REDACTIONS = [
 ]
 
 
+# Card numbers in any spacing: 13 to 19 digits, of which the last one checks the others.
+CARD_DIGITS = r"(?<![0-9.,-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9-]|[.,][0-9])"
+
+
+def mask_card_numbers(text: Column) -> Column:
+    """``text`` with every number that has the length and the check digit of a payment card replaced by ``[CARD]``."""
+    valid = lambda number: F.call_function("luhn_check", F.regexp_replace(number, "[ -]", ""))
+    shown = F.transform(F.regexp_extract_all(text, F.lit(CARD_DIGITS), F.lit(0)),
+                        lambda number: F.when(valid(number), F.lit("[CARD]")).otherwise(number))
+    # There is one piece more than there are numbers.
+    masked = F.array_join(F.zip_with(F.split(text, CARD_DIGITS, -1), F.concat(shown, F.array(F.lit(""))),
+                                      lambda piece, number: F.concat(piece, number)), "")
+    return F.when(text.rlike(CARD_DIGITS), masked).otherwise(text)
+
+
 def redactor(text: Column) -> Column:
-    out = text
+    out = mask_card_numbers(text)
     for token, pattern in REDACTIONS:
         out = F.regexp_replace(out, pattern, token)
     return out

@@ -104,3 +104,15 @@ def test_redaction_masks_labelled_phone_numbers(spark):
     out = {r.document_id: r.redacted_text for r in text.redact_documents(df).collect()}
     assert all(out[t].endswith("[PHONE]") and not any(c.isdigit() for c in out[t]) for t in phones)
     assert all(out[t] == t for t in others)
+
+
+def test_redaction_masks_card_numbers_by_their_check_digit(spark):
+    from folio.operators import text
+    # Made-up and published test numbers: valid in several spacings, then numbers that only look like cards.
+    cards = ["4111111111111111", "4111-1111-1111-1111", "3782 822463 10005", "5555 5555 5555 4444", "4 1 1 1 1111 1111 1111"]
+    others = ["4111111111111112", "INV-0000001234", "20250101123456", "1234567890123.45", "99999999999999999999999"]
+    rows = [(t, f"Paid with {t} today, {t}.", None) for t in cards + others]
+    df = spark.createDataFrame(rows, "document_id string, text string, processed_at timestamp_ntz")
+    out = {r.document_id: r.redacted_text for r in text.redact_documents(df).collect()}
+    assert all(out[t] == "Paid with [CARD] today, [CARD]." for t in cards), out
+    assert all(out[t] == f"Paid with {t} today, {t}." for t in others), out
