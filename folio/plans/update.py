@@ -40,7 +40,7 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def update_tables(spark: SparkSession, root: str, listing: DataFrame, answer_log: DataFrame, glossary: DataFrame,
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int = 16) -> DataFrame:
     """Bring the tables under ``root`` in step with all of ``listing`` and ``answer_log``; the first run creates them.
 
     Returns per table how many documents were inserted, updated, deleted and left unchanged.

@@ -28,7 +28,7 @@ class StoredTables:
     megabytes at most, since it is rewritten as a whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, key: str = "document_id"):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, key: str = "document_id"):
         self.spark, self.root, self.key = spark, root.rstrip("/"), key
         path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifests/*/_SUCCESS")
         complete = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
