@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
-from folio.operators import (audits, billing, enrich, extract, files, labels, multilabel, parse, printed, reconcile,
-                             search, text, training)
+from folio.operators import (audits, billing, enrich, extract, field_extractor, files, labels, multilabel, parse,
+                             printed, reconcile, search, text, training)
 from folio.functions import paths
 from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports, update
@@ -505,6 +505,24 @@ def train_type_classifier(spark, base_dir, model_dir: str | None = None):
     return predictions
 
 
+def train_field_extractor(spark, base_dir, model_dir: str | None = None):
+    """Learn from billing records where documents print amounts, dates and parties; extract them from every document.
+
+    The learned places are written to ``model``, the held-out accuracy of each
+    field to ``held_out_accuracy`` and the extracted values to ``extracted``.
+    """
+    t = Tables(spark, base_dir)
+    root = model_dir or fresh_dir(spark, "field-extractor")
+    docs = parse.documents(t.stage_files, with_pages=False).where("has_text").select("document_id", "text")
+    numbered = docs.select("*", *[number(F.col("text")).alias(name) for name, number in audits.PRINTED_NUMBERS.items()])
+    judged = _stored(field_extractor.judged_candidates(
+        numbered, audits.billed_records(t.invoice_lines, t.royalty_lines)), f"{root}/examples")
+    places = _stored(field_extractor.learn_places(judged), f"{root}/model")
+    extracted = _stored(field_extractor.extract(docs, places), f"{root}/extracted")
+    field_extractor.held_out_accuracy(extracted, judged).write.parquet(f"{root}/held_out_accuracy")
+    return extracted
+
+
 def extract_fields(spark, base_dir):
     return extract.extract_fields(parse_documents(spark, base_dir))
 
