@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from typing import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.functions.phrases import Phrases
 from folio.operators import parse
 
 CLASSIFIER_MAX_CHARS = 4000
@@ -37,12 +39,39 @@ def glossary_pattern(phrases: list[str]) -> str:
     return r"(?<![\p{L}\p{N}])(?:" + "|".join(_quote(p) for p in ordered) + r")(?![\p{L}\p{N}])"
 
 
-def glossary_translator(glossary: DataFrame) -> Callable[[Column, Column], Column]:
-    """Build ``f(text, lang) -> translated text`` from a (lang, phrase, english) table."""
+MAX_PATTERN_PHRASES = 1000  # a regular expression tries every phrase at every position
+
+
+def _lookup_translator(by_lang: dict[str, dict[str, str]]) -> Callable[[Column, Column], Column]:
+    """``f(text, lang)`` for large glossaries: looks phrases up by their first word."""
+    built: dict[str, Phrases] = {}
+
+    @F.pandas_udf("string")
+    def translate(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        def one(text, lang):
+            if text is None or lang not in by_lang:
+                return text
+            if lang not in built:
+                built[lang] = Phrases(by_lang[lang])
+            return built[lang].replace(text, by_lang[lang].__getitem__)[0]
+        return pd.Series([one(text, lang) for text, lang in zip(texts, langs)], dtype=object)
+
+    return translate
+
+
+def glossary_translator(glossary: DataFrame,
+                        max_pattern_phrases: int = MAX_PATTERN_PHRASES) -> Callable[[Column, Column], Column]:
+    """Build ``f(text, lang) -> translated text`` from a (lang, phrase, english) table.
+
+    Small glossaries become a column expression. Larger ones are looked up
+    phrase by phrase, which takes the same time for any number of phrases.
+    """
     rows = glossary.select("lang", "phrase", "english").distinct().collect()
     by_lang: dict[str, dict[str, str]] = {}
     for r in rows:
         by_lang.setdefault(r["lang"], {})[r["phrase"]] = r["english"]
+    if len(rows) > max_pattern_phrases:
+        return _lookup_translator(by_lang)
 
     def translate(text: Column, lang: Column) -> Column:
         expr = None

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
 from folio.operators import (audits, billing, enrich, extract, field_extractor, files, labels, multilabel, parse,
-                             printed, reconcile, search, text, training)
+                             party_names, printed, reconcile, search, text, training)
 from folio.functions import paths
 from folio.functions import sql as sqlfn
 from folio.plans import metrics, refresh, reports, update
@@ -326,6 +326,15 @@ def redact_documents(spark, base_dir):
     return text.redact_documents(parse_documents(spark, base_dir))
 
 
+def mask_party_names(spark, base_dir, out_dir: str | None = None):
+    """Write texts and translations for publishing, with the names of all parties in the billing exports masked."""
+    t = Tables(spark, base_dir)
+    names = party_names.known_names((t.invoice_lines, "issuer"), (t.invoice_lines, "client"),
+                                    (t.royalty_lines, "issuer"), (t.royalty_lines, "payee"))
+    docs = text.with_translation(parse.parse_documents(t.stage_files).where("text IS NOT NULL"), _translator(t))
+    return _stored(party_names.mask_party_names(docs, names), out_dir or fresh_dir(spark, "masked-texts"))
+
+
 def translation_preview(spark, base_dir, n: int = 5):
     t = Tables(spark, base_dir)
     docs = parse.documents(t.stage_files, with_text=False, with_pages=False).where(
