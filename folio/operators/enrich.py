@@ -32,18 +32,18 @@ INSIGHT_COLUMNS = [
 ]
 
 
-def _answer_side(answer_rows: DataFrame) -> DataFrame:
-    """Answer columns, typed once per answer before the join (prefix ``a_``)."""
+def _answer_side(answer_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Answer columns, typed once per answer before the join (prefix ``a_``), and those named in ``keep``."""
     a = answer_rows.select(
         F.col("document_id").alias("a_document_id"), F.col("file_md5").alias("a_file_md5"),
         F.col("labels").alias("a_labels"), F.col("response").alias("a_response"),
         (F.col("answer_id") if "answer_id" in answer_rows.columns else F.lit(None).cast("bigint")).alias("a_answer_id"),
-        F.lit(True).alias("answered"))
+        F.lit(True).alias("answered"), *[c for c in keep if c in answer_rows.columns])
     return fields.with_typed_answers(a, "a_response", "a_").drop("a_response")
 
 
-def _with_answers(docs: DataFrame, answer_rows: DataFrame, how: str) -> DataFrame:
-    a = _answer_side(answer_rows)
+def _with_answers(docs: DataFrame, answer_rows: DataFrame, how: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    a = _answer_side(answer_rows, keep)
     cond = ((F.col("document_id") == F.col("a_document_id"))
             & (F.col("file_md5") == F.col("a_file_md5")) & F.col("has_text"))
     j = docs.join(a, cond, how)
@@ -72,8 +72,8 @@ def enrich_documents(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
 
 
 def insights_table(docs: DataFrame, answer_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One insight row per catalog row with typed fields, the review decision and the columns ``keep`` of ``docs``."""
-    j = _with_answers(docs, answer_rows, "left")
+    """One insight row per catalog row with typed fields, the review decision and the columns ``keep`` of either side."""
+    j = _with_answers(docs, answer_rows, "left", keep)
     enriched = F.col("enriched")
     out = j.select(
         "document_id",

@@ -20,7 +20,7 @@ from folio.operators import (audits, billing, enrich, extract, field_extractor,
                              party_names, printed, reconcile, search, text, training)
 from folio.functions import paths
 from folio.functions import sql as sqlfn
-from folio.plans import metrics, refresh, reports, update
+from folio.plans import metrics, refresh, reports, trend, update
 from folio.session import fresh_dir, path_exists
 from folio.sources.folder import changed_files, folder_files, read_files
 from folio.sources.stored import StoredTables
@@ -212,6 +212,13 @@ def processing_metrics(spark, base_dir, as_of: str = DEFAULT_AS_OF):
     return metrics.processing_metrics(_insights_with_flags(Tables(spark, base_dir)), as_of)
 
 
+def health_trend(spark, base_dir, out_dir: str | None = None):
+    """Write what changed in each month, from which the trend is added up."""
+    t = Tables(spark, base_dir)
+    changes = _stored(trend.monthly_changes(t.stage_files, t.model_answers), out_dir or fresh_dir(spark, "monthly-changes"))
+    return trend.health_trend(changes)
+
+
 # --- catalog, parsed and enriched reports -----------------------------------
 
 def documents_by_language(spark, base_dir):
@@ -384,6 +391,12 @@ def royalty_contract_coverage(spark, base_dir):
     return printed.royalty_contract_coverage(contract_register(spark, base_dir), Tables(spark, base_dir).royalty_lines)
 
 
+def agreement_earnings(spark, base_dir, out_dir: str | None = None):
+    """The register is stored first, since agreements are matched and then reported."""
+    register = _stored(contract_register(spark, base_dir), out_dir or fresh_dir(spark, "contract-register"))
+    return printed.agreement_earnings(register, Tables(spark, base_dir).royalty_lines)
+
+
 def printed_total_audit(spark, base_dir):
     t = Tables(spark, base_dir)
     return printed.printed_total_audit(t.stage_files, t.glossary)

@@ -95,8 +95,8 @@ def processing_metrics(insights: DataFrame, as_of) -> DataFrame:
     return metrics_row(t, as_of)
 
 
-def metrics_row(t: DataFrame, as_of) -> DataFrame:
-    """Final metrics columns from one row of stage totals."""
+def metrics_row(t: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Final metrics columns for each row of stage totals, after its columns ``keep``."""
     n, done = F.col("catalog"), F.col("insights")
     completion = F.when(n > 0, F.round(done / n * 100, 2))
     share = F.when(done > 0, F.round(F.col("flagged") / done * 100, 2))
@@ -104,7 +104,7 @@ def metrics_row(t: DataFrame, as_of) -> DataFrame:
     at = as_of if isinstance(as_of, F.Column) else F.lit(as_of)
     at = at.cast("timestamp_ntz")
     return t.select(
-        n.alias("catalog_documents"),
+        *keep, n.alias("catalog_documents"),
         F.greatest(n - done, F.lit(0)).cast("bigint").alias("pending_documents"),
         done.alias("completed_documents"),
         F.lit(0).cast("bigint").alias("failed_documents"),
