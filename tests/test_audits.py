@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio.operators import audits, printed, search
 from folio.plans import jobs, reports
@@ -58,3 +59,22 @@ def test_extraction_accuracy_counts(spark, small_dir):
     for key, counts in expected.items():
         assert [got[key].documents, got[key].answered, got[key].correct] == counts, key
     assert {k[0] for k in got} == {"INVOICE", "ROYALTY_STATEMENT"}
+
+
+def test_documents_without_a_number_are_dealt_over_all_tasks(spark):
+    docs = spark.range(4000).selectExpr(
+        "concat('DOC_', id) AS document_id", "CASE WHEN id % 100 = 0 THEN concat('INV-', id) END AS invoice_no",
+        "CAST(NULL AS string) AS statement_no")
+    records = spark.range(4000).selectExpr("'INVOICE' AS kind", "concat('INV-', id) AS number", "id AS amount")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled",
+                                          "spark.sql.shuffle.partitions")}
+    try:
+        for key, value in zip(old, ("-1", "false", "8")):
+            spark.conf.set(key, value)
+        rows = audits.with_billed_record(docs, records).withColumn("task", F.spark_partition_id())
+        assert max(r["count"] for r in rows.groupBy("task").count().collect()) < 1000
+        found = rows.where("record IS NOT NULL").select("invoice_no", "record.amount").collect()
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert len(found) == 40 and all(r["invoice_no"] == f"INV-{r['amount']}" for r in found)
