@@ -78,3 +78,12 @@ def test_documents_without_a_number_are_dealt_over_all_tasks(spark):
         for key, value in old.items():
             spark.conf.set(key, value)
     assert len(found) == 40 and all(r["invoice_no"] == f"INV-{r['amount']}" for r in found)
+
+
+def test_index_counts_frequent_and_rare_words_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "SENT_TERMS", 2)
+    texts = [("a", "one two two"), ("b", "One three"), ("c", "one two"), ("c", "two four"), ("d", None), ("e", "")]
+    rows = search.search_index(spark.createDataFrame(texts, "document_id string, text string"), f"{tmp_path}/index")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("four", "c", 1, 1), ("one", "a", 1, 3), ("one", "b", 1, 3), ("one", "c", 1, 3), ("three", "b", 1, 1),
+        ("two", "a", 2, 2), ("two", "c", 2, 2)]
