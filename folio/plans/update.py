@@ -48,12 +48,12 @@ def update_tables(spark: SparkSession, root: str, listing: DataFrame, answer_log
     tables = StoredTables(spark, root, buckets)
     before = {name: tables.read(name) for name in refresh.TABLES}
     if before["catalog"] is None:
-        changed = cat.pdf_rows(listing).select("relative_path").distinct()
+        changed, files = _stored(cat.pdf_rows(listing).select("relative_path").distinct(), "changed-paths"), listing
     else:
-        changed = refresh.changed_paths(before["catalog"], listing)
-    changed = _stored(changed, "changed-paths")
+        changed = _stored(refresh.changed_paths(before["catalog"], listing), "changed-paths")
+        files = listing.join(changed, "relative_path", "left_semi")
     redo = changed.select(cat.paths.document_id(F.col("relative_path")).alias("document_id"))
-    parsed = _stored(parse.parsed_table(parse.documents(listing.join(changed, "relative_path", "left_semi"))), "changed-parsed")
+    parsed = _stored(parse.parsed_table(parse.documents(files)), "changed-parsed")
     known = parsed
     if before["parsed"] is not None:
         same_files = before["parsed"].join(redo, "document_id", "left_anti")
