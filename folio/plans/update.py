@@ -73,15 +73,16 @@ def update_tables(spark: SparkSession, root: str, listing: DataFrame, answer_log
             cat.paths.document_id(F.col("relative_path")).alias("document_id"))
         rows = fresh[name] if name == "parsed" else _stored(fresh[name], f"changed-{name}")
         old = before[name]
-        compared = _digests(name, rows, "new")
-        if old is None:
-            compared = compared.withColumns({"old_shown": F.lit(None).cast("long"), "old_all": F.lit(None).cast("long")})
-        else:
-            compared = compared.join(_digests(name, old.join(ids, "document_id", "left_semi").select(*old.columns), "old"), "document_id", "full")
+        if old is None:  # every row is new, so there is nothing to compare
+            report.append((name, rows.count(), 0, 0, 0))
+            changes[name] = rows.select("document_id"), rows
+            continue
+        compared = _digests(name, rows, "new").join(
+            _digests(name, old.join(ids, "document_id", "left_semi").select(*old.columns), "old"), "document_id", "full")
         differs = _stored(compared.where("NOT (new_all <=> old_all)"), f"differing-{name}")
         inserted, deleted, updated = differs.agg(*(F.count_if(F.expr(e)) for e in (
             "old_all IS NULL", "new_all IS NULL", "new_shown != old_shown"))).first()
-        report.append((name, inserted, updated, deleted, (old.count() if old is not None else 0) - updated - deleted))
+        report.append((name, inserted, updated, deleted, old.count() - updated - deleted))
         changes[name] = differs.select("document_id"), rows.join(differs.select("document_id"), "document_id", "left_semi").select(*rows.columns)
     if before["catalog"] is None or any(not gone.isEmpty() for gone, _ in changes.values()):
         tables.update(changes)

@@ -75,3 +75,10 @@ def test_only_touched_buckets_are_written(spark):
     # A manifest that was not finished does not count.
     spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/manifests/0000000009-part")
     assert StoredTables(spark, root).version == second.version
+
+
+def test_first_run_compares_nothing(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(update, "_digests", None)
+    t = Tables(spark, small_dir)
+    report = update.update_tables(spark, f"{tmp_path}/tables", t.stage_files, t.model_answers, t.glossary).collect()
+    assert all(r["inserted"] and not (r["updated"] or r["deleted"] or r["unchanged"]) for r in report)
