@@ -1,7 +1,10 @@
 import os
 
+import pandas as pd
+
 from folio.operators import enrich, parse
 from folio.plans import jobs
+from folio.sources import folder
 from folio.sources.folder import folder_listing
 from folio.sources.tables import Tables
 from folio.operators import answers as ans
@@ -90,3 +93,13 @@ def test_jobs_run_on_a_recorded_folder(spark, tmp_path):
 def test_default_ingest_pattern_copies_pdf_files(spark, small_dir, tmp_path):
     rows = jobs.file_ingest(spark, small_dir, destination=str(tmp_path / "all")).collect()
     assert rows and all(r.relative_path.lower().endswith(".pdf") for r in rows)
+
+
+def test_small_files_are_handed_on_together(tmp_path, monkeypatch):
+    for name in "abc":
+        (tmp_path / name).write_bytes(name.encode())
+    files = pd.DataFrame({"relative_path": ["a", "gone", "b", "c"]})
+    read = lambda: [b["content"].tolist() for b in folder._reader(str(tmp_path))([files])]
+    assert read() == [[b"a", None, b"b", b"c"]]
+    monkeypatch.setattr(folder, "HANDED_BYTES", 2)
+    assert read() == [[b"a", None, b"b"], [b"c"]]
