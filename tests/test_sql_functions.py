@@ -38,3 +38,9 @@ def test_parse_function(spark, odd_dir):
                                 parse.utf8_decode(F.col("content")).alias("q")).collect()
     assert all(r.p.text == r.q.text and r.p.parse_error == r.q.parse_error for r in rows)
     assert extract and text
+
+
+def test_sql_functions_compute_shared_values_once(spark, small_dir):
+    plan = jobs.sql_functions(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[^\\p{L}]+") == 1  # words for language detection
+    assert plan.count("substring(") == 2  # the part that is classified, of the text and of its translation
