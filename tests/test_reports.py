@@ -65,3 +65,8 @@ def test_distinct_vendors_close_to_exact(spark, small_dir):
     for r in rows:
         truth = len(exact[(r.document_type, r.month)])
         assert abs(r.vendors - truth) <= 0.05 * truth
+
+
+def test_filters_on_insights_do_not_repeat_the_parse_of_answers(spark, small_dir):
+    rows = jobs.insights(spark, small_dir).where("total_amount > 50000 AND requires_manual_review")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
