@@ -1,4 +1,5 @@
 import re
+import time
 from decimal import Decimal
 
 import pytest
@@ -116,3 +117,14 @@ def test_redaction_masks_card_numbers_by_their_check_digit(spark):
     out = {r.document_id: r.redacted_text for r in text.redact_documents(df).collect()}
     assert all(out[t] == "Paid with [CARD] today, [CARD]." for t in cards), out
     assert all(out[t] == f"Paid with {t} today, {t}." for t in others), out
+
+
+def test_redaction_takes_time_in_proportion_to_long_words(spark):
+    from folio.operators import text
+    long_word = "a" * 400_000
+    # A made-up address behind a word without end.
+    df = spark.createDataFrame([("d", f"{long_word} ana@example.com_bo@example.com", None)],
+                               "document_id string, text string, processed_at timestamp_ntz")
+    start = time.monotonic()
+    assert text.redact_documents(df).collect()[0].redacted_text == f"{long_word} [EMAIL][EMAIL]"
+    assert time.monotonic() - start < 20
