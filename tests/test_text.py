@@ -119,6 +119,14 @@ def test_redaction_masks_card_numbers_by_their_check_digit(spark):
     assert all(out[t] == f"Paid with {t} today, {t}." for t in others), out
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_language_mismatch_splits_each_text_once(spark, small_dir):
+    assert _plan(jobs.language_mismatch(spark, small_dir)).count("split(") == 1
+
+
 def test_redaction_takes_time_in_proportion_to_long_words(spark):
     from folio.operators import text
     long_word = "a" * 400_000
