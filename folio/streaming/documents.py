@@ -76,6 +76,20 @@ def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: current_table(spark, out_dir, name) for name in refresh.TABLES}
 
 
+def answers_about(ids: DataFrame, answer_log: DataFrame, max_sent: int = 2_000_000) -> DataFrame:
+    """The log's rows about the documents ``ids (document_id)``, picked where they lie if there are few documents.
+
+    Up to ``max_sent`` hashes of ids (8 bytes each) are sent to all tasks, so
+    that a batch does not shuffle the whole log. Another document's rows may
+    share a hash; joins on the document leave them out.
+    """
+    keys = ids.select(F.xxhash64("document_id").alias("_key")).distinct()
+    if keys.count() > max_sent:
+        return answer_log.join(ids, "document_id", "left_semi")
+    return (answer_log.withColumn("_key", F.xxhash64("document_id"))
+            .join(F.broadcast(keys), "_key", "left_semi").drop("_key"))
+
+
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_log: DataFrame, translator) -> None:
     """Bring all tables up to date with ``batch``; of earlier state and answers, only those of its documents are used."""
     spark = batch.sparkSession
@@ -103,11 +117,14 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_log: Dat
     (changed.select(cat.paths.document_id(F.col("relative_path")).alias("document_id"))
      .write.mode("overwrite").parquet(f"{out_dir}/_changes/batch_id={batch_id}"))
     rows = pdf.join(changed, ["relative_path", "listed_at"], "left_semi")
-    docs = parse.documents(rows, with_text=True)
+    # The other tables are derived from the stored texts and answers, so neither is worked out again for each.
+    parsed, answers = f"{out_dir}/parsed/batch_id={batch_id}", f"{out_dir}/_answers/batch_id={batch_id}"
+    parse.parsed_table(parse.documents(rows, with_text=True)).write.mode("overwrite").parquet(parsed)
     ids = spark.read.parquet(f"{out_dir}/_changes/batch_id={batch_id}")
-    answer_rows = ans.latest_answers(answer_log.join(ids, "document_id", "left_semi"))
-    tables = refresh.derive_tables(docs, answer_rows, translator)
-    for name in DERIVED:
+    ans.latest_answers(answers_about(ids, answer_log)).write.mode("overwrite").parquet(answers)
+    tables = refresh.derive_tables(parse.documents_from_parsed_table(spark.read.parquet(parsed)),
+                                   spark.read.parquet(answers), translator, include_parsed=False)
+    for name in DERIVED[1:]:
         tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
 
