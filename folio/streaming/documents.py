@@ -223,7 +223,7 @@ def review_alerts(listing: DataFrame, answer_rows: DataFrame) -> DataFrame:
 def _answers_for(listing: DataFrame, answer_log: DataFrame) -> DataFrame:
     """The answers that count, of the documents in ``listing`` only."""
     ids = cat.pdf_rows(listing).select(cat.paths.document_id(F.col("relative_path")).alias("document_id")).distinct()
-    return ans.latest_answers(answer_log.join(ids, "document_id", "left_semi"))
+    return ans.latest_answers(answers_about(ids, answer_log))
 
 
 def start_alert_stream(listing_stream: DataFrame, answer_log: DataFrame, out_dir: str, checkpoint_dir: str,
