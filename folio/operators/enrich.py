@@ -32,8 +32,14 @@ INSIGHT_COLUMNS = [
 ]
 
 
-def _answer_side(answer_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Answer columns, typed once per answer before the join (prefix ``a_``), and those named in ``keep``."""
+def typed_answers(answer_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Answer columns, typed once per answer before the join (prefix ``a_``), and those named in ``keep``.
+
+    The tables below also take these rows as their answers, so that answers
+    stored in this form are not typed again for each table.
+    """
+    if "a_document_id" in answer_rows.columns:
+        return answer_rows
     a = answer_rows.select(
         F.col("document_id").alias("a_document_id"), F.col("file_md5").alias("a_file_md5"),
         F.col("labels").alias("a_labels"), F.col("response").alias("a_response"),
@@ -43,7 +49,7 @@ def _answer_side(answer_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 
 def _with_answers(docs: DataFrame, answer_rows: DataFrame, how: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    a = _answer_side(answer_rows, keep)
+    a = typed_answers(answer_rows, keep)
     cond = ((F.col("document_id") == F.col("a_document_id"))
             & (F.col("file_md5") == F.col("a_file_md5")) & F.col("has_text"))
     j = docs.join(a, cond, how)

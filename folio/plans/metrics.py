@@ -8,6 +8,7 @@ results of the stage tables are never cross-joined.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ from folio.plans.reports import BUSINESS_TYPES
 HEALTH_RULES = [("Healthy", 95, "0.85", 5), ("Warning", 80, "0.75", 10)]
 UNHEALTHY = "Attention Required"
 
+# Totals over the stage tables: those that add up, with their types, and latest times.
+SUMMED = {**dict.fromkeys(["catalog", "parsed", "translated", "enriched", "insights", "flagged", "scored"], "bigint"),
+          "score_sum": "decimal(38,2)", "total_value": "decimal(38,2)"}
+LATEST = ["last_parsed", "last_translated", "last_enriched", "last_insight"]
+
 
 def _stage_flags(insights: DataFrame) -> DataFrame:
     """Per catalog document: which stage tables hold it."""
@@ -174,20 +180,47 @@ FROM m
 """
 
 
+def stage_figures(catalog: DataFrame, parsed: DataFrame, translated: DataFrame, enriched: DataFrame,
+                  insights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What each row of the stored stage tables adds to the totals, after its columns ``keep``."""
+    one = F.lit(1).cast("bigint")
+    score = F.col("overall_confidence_score")
+    value = F.when(F.col("document_type").isin(BUSINESS_TYPES), F.col("total_amount"))
+    parts = [
+        catalog.select(*keep, one.alias("catalog")),
+        parsed.select(*keep, one.alias("parsed"), F.col("processed_at").alias("last_parsed")),
+        translated.select(*keep, one.alias("translated"), F.col("translated_at").alias("last_translated")),
+        enriched.select(*keep, one.alias("enriched"), F.col("enriched_at").alias("last_enriched")),
+        insights.select(*keep, one.alias("insights"), F.when(F.col("requires_manual_review"), one).alias("flagged"),
+                        F.when(score.isNotNull(), one).alias("scored"), score.alias("score_sum"),
+                        value.alias("total_value"), F.col("insight_created_at").alias("last_insight")),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def total_figures(figures: DataFrame) -> DataFrame:
+    """One row of totals over ``stage_figures``."""
+    return figures.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in SUMMED.items()],
+                       *[F.max(c).alias(c) for c in LATEST])
+
+
+def replace_figures(totals: DataFrame, new: DataFrame, former: DataFrame) -> DataFrame:
+    """``totals`` after rows with the ``former`` figures gave way to rows with the ``new`` ones.
+
+    ``recount`` is true if a latest time may have gone with the former rows,
+    so that it has to be looked up in the whole tables.
+    """
+    parts = [totals.select(*SUMMED, *LATEST), total_figures(new), total_figures(former)]
+    rows = reduce(DataFrame.unionByName, [part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts)])
+    before, added, gone = [lambda c, n=n: F.max(F.when(F.col("_part") == n, F.col(c))) for n in range(3)]
+    lost = [F.coalesce(gone(c) >= before(c), F.lit(False)) & ~F.coalesce(added(c) >= before(c), F.lit(False)) for c in LATEST]
+    return rows.agg(
+        *[F.sum(F.when(F.col("_part") == 2, -F.col(c)).otherwise(F.col(c))).cast(kind).alias(c) for c, kind in SUMMED.items()],
+        *[F.max(F.when(F.col("_part") < 2, F.col(c))).alias(c) for c in LATEST],
+        reduce(lambda a, b: a | b, lost).alias("recount"))
+
+
 def metrics_from_tables(catalog: DataFrame, parsed: DataFrame, translated: DataFrame, enriched: DataFrame,
                         insights: DataFrame, as_of) -> DataFrame:
-    """The metrics row over stored stage tables: one scan and one-row aggregate per table."""
-    score = F.col("overall_confidence_score")
-    c = catalog.agg(F.count(F.lit(1)).alias("catalog"))
-    p = parsed.agg(F.count(F.lit(1)).alias("parsed"), F.max("processed_at").alias("last_parsed"))
-    t = translated.agg(F.count(F.lit(1)).alias("translated"), F.max("translated_at").alias("last_translated"))
-    e = enriched.agg(F.count(F.lit(1)).alias("enriched"), F.max("enriched_at").alias("last_enriched"))
-    i = insights.agg(
-        F.count(F.lit(1)).alias("insights"),
-        F.count_if(F.col("requires_manual_review")).alias("flagged"),
-        F.count(score).alias("scored"), F.sum(score).alias("score_sum"),
-        F.coalesce(F.sum(F.when(F.col("document_type").isin(BUSINESS_TYPES), F.col("total_amount"))),
-                   F.lit(0)).cast("decimal(38,2)").alias("total_value"),
-        F.max("insight_created_at").alias("last_insight"))
-    row = c.crossJoin(p).crossJoin(t).crossJoin(e).crossJoin(i)
-    return metrics_row(row, as_of)
+    """The metrics row over stored stage tables: one scan of each table, added up together."""
+    return metrics_row(total_figures(stage_figures(catalog, parsed, translated, enriched, insights)), as_of)

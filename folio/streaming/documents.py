@@ -25,14 +25,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from folio.operators import answers as ans
 from folio.operators import catalog as cat
 from folio.operators import enrich, parse, text
-from folio.plans import refresh
+from folio.plans import metrics, refresh
 from folio.session import path_exists
 from folio.sources.folder import changed_files, folder_files, read_files
 
@@ -53,7 +53,7 @@ def current_catalog(spark: SparkSession, out_dir: str, before: int | None = None
     if rows is None:
         return None
     if only is not None:
-        rows = rows.join(only, "file_path", "left_semi")
+        rows = rows_about(only, rows, "file_path").join(only, "file_path", "left_semi")
     keep = [c for c in rows.columns if c not in ("file_path",)]
     latest = rows.groupBy("file_path").agg(
         F.max_by(F.struct(*keep), F.struct("listed_at", "batch_id")).alias("v"))
@@ -76,18 +76,23 @@ def current_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {name: current_table(spark, out_dir, name) for name in refresh.TABLES}
 
 
-def answers_about(ids: DataFrame, answer_log: DataFrame, max_sent: int = 2_000_000) -> DataFrame:
-    """The log's rows about the documents ``ids (document_id)``, picked where they lie if there are few documents.
+def rows_about(keys: DataFrame, rows: DataFrame, *columns: str, max_sent: int = 2_000_000) -> DataFrame:
+    """The ``rows`` whose ``columns`` are among ``keys``, picked where they lie if there are few keys.
 
-    Up to ``max_sent`` hashes of ids (8 bytes each) are sent to all tasks, so
-    that a batch does not shuffle the whole log. Another document's rows may
-    share a hash; joins on the document leave them out.
+    Up to ``max_sent`` hashes of keys (8 bytes each) are sent to all tasks, so
+    that a batch does not shuffle all rows. Rows with another key may share a
+    hash; joins on the key leave them out.
     """
-    keys = ids.select(F.xxhash64("document_id").alias("_key")).distinct()
-    if keys.count() > max_sent:
-        return answer_log.join(ids, "document_id", "left_semi")
-    return (answer_log.withColumn("_key", F.xxhash64("document_id"))
-            .join(F.broadcast(keys), "_key", "left_semi").drop("_key"))
+    hashes = keys.select(F.xxhash64(*columns).alias("_key")).distinct()
+    if hashes.count() > max_sent:
+        return rows.join(keys, list(columns), "left_semi")
+    return (rows.withColumn("_key", F.xxhash64(*columns))
+            .join(F.broadcast(hashes), "_key", "left_semi").drop("_key"))
+
+
+def answers_about(ids: DataFrame, answer_log: DataFrame, max_sent: int = 2_000_000) -> DataFrame:
+    """The log's rows about the documents ``ids (document_id)``; see :func:`rows_about`."""
+    return rows_about(ids, answer_log, "document_id", max_sent=max_sent)
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_log: DataFrame, translator) -> None:
@@ -116,12 +121,15 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, answer_log: Dat
     changed = advanced.where("_changed").select("relative_path", "listed_at")
     (changed.select(cat.paths.document_id(F.col("relative_path")).alias("document_id"))
      .write.mode("overwrite").parquet(f"{out_dir}/_changes/batch_id={batch_id}"))
-    rows = pdf.join(changed, ["relative_path", "listed_at"], "left_semi")
+    rows = rows_about(changed, pdf, "relative_path", "listed_at")
+    docs = (parse.documents(rows, with_text=True)
+            .join(changed.select(F.col("relative_path").alias("file_path")), "file_path", "left_semi"))
     # The other tables are derived from the stored texts and answers, so neither is worked out again for each.
     parsed, answers = f"{out_dir}/parsed/batch_id={batch_id}", f"{out_dir}/_answers/batch_id={batch_id}"
-    parse.parsed_table(parse.documents(rows, with_text=True)).write.mode("overwrite").parquet(parsed)
+    parse.parsed_table(docs).write.mode("overwrite").parquet(parsed)
     ids = spark.read.parquet(f"{out_dir}/_changes/batch_id={batch_id}")
-    ans.latest_answers(answers_about(ids, answer_log)).write.mode("overwrite").parquet(answers)
+    (enrich.typed_answers(ans.latest_answers(answers_about(ids, answer_log)))
+     .write.mode("overwrite").parquet(answers))
     tables = refresh.derive_tables(parse.documents_from_parsed_table(spark.read.parquet(parsed)),
                                    spark.read.parquet(answers), translator, include_parsed=False)
     for name in DERIVED[1:]:
@@ -254,11 +262,45 @@ def alerts_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- metrics -------------------------------------------------------------------
 
+def _figures(spark: SparkSession, out_dir: str, only: Column) -> DataFrame:
+    """What the rows of the batches ``only`` add to the totals; an unchanged document listed again adds nothing."""
+    folders = {name: name for name in refresh.TABLES} | {"catalog": "_changes"}
+    tables = {name: spark.read.parquet(f"{out_dir}/{folder}").where(only) for name, folder in folders.items()}
+    return metrics.stage_figures(**tables, keep=("document_id", "batch_id"))
+
+
+def _former_figures(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """What the rows that the batch replaced had added to the totals."""
+    changed = spark.read.parquet(f"{out_dir}/_changes/batch_id={batch_id}")
+    earlier = rows_about(changed, _batches(spark, f"{out_dir}/_changes", batch_id), "document_id")
+    (earlier.join(changed, "document_id", "left_semi").groupBy("document_id").agg(F.max("batch_id").alias("batch_id"))
+     .write.mode("overwrite").parquet(f"{out_dir}/_replaced/of={batch_id}"))
+    replaced = spark.read.parquet(f"{out_dir}/_replaced/of={batch_id}")
+    return (rows_about(replaced, _figures(spark, out_dir, F.col("batch_id") < batch_id), "document_id", "batch_id")
+            .join(replaced, ["document_id", "batch_id"], "left_semi"))
+
+
 def metrics_after_batch(out_dir: str, as_of):
-    """A per-batch hook writing the metrics row over the current tables."""
+    """A per-batch hook writing the metrics row over the current tables.
+
+    Totals are carried from batch to batch: what changed documents add now is
+    added, and what they had added before is taken away. The tables are read
+    whole only if the batch before left no totals, as after :func:`compact`,
+    or if the row with a latest time was replaced by an older one.
+    """
     def write(spark: SparkSession, batch_id: int) -> None:
-        row = refresh.metrics_view(current_tables(spark, out_dir), as_of)
-        row.write.mode("overwrite").parquet(f"{out_dir}/_metrics/batch_id={batch_id}")
+        before, after = (f"{out_dir}/_totals/batch_id={n}" for n in (batch_id - 1, batch_id))
+        recount = not path_exists(spark, before)
+        if not recount:
+            (metrics.replace_figures(spark.read.parquet(before), _figures(spark, out_dir, F.col("batch_id") == batch_id),
+                                     _former_figures(spark, out_dir, batch_id))
+             .write.mode("overwrite").parquet(after))
+            recount = spark.read.parquet(after).first()["recount"]
+        if recount:
+            (metrics.total_figures(metrics.stage_figures(**current_tables(spark, out_dir)))
+             .write.mode("overwrite").parquet(after))
+        (metrics.metrics_row(spark.read.parquet(after), as_of)
+         .write.mode("overwrite").parquet(f"{out_dir}/_metrics/batch_id={batch_id}"))
     return write
 
 
